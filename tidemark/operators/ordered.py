@@ -166,3 +166,49 @@ def running_total(
     out = rows.join(F.broadcast(totals), on="__bucket", how="inner")
     out = out.withColumn(out_col, start_col + F.col("__before") + F.col("__local"))
     return out.drop("__bucket", "__w", "__local", "__before")
+
+
+def group_running_sum(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str],
+    weights: dict[str, str],
+    totals: dict[str, str] | None = None,
+    chunk: int = DEFAULT_CHUNK_IDS,
+) -> DataFrame:
+    """Running sums of weight columns within each group, in ``order_cols``
+    order, inclusive of the row itself; skew-safe like ``neighbours``.
+
+    ``weights`` maps a weight column to its output column; ``totals`` maps a
+    weight column to a column holding its whole-group sum.  The first order
+    column must be a whole number; it also decides the chunks.
+    """
+    group_cols = list(group_cols)
+    order_cols = list(order_cols)
+    totals = totals or {}
+    chunk_col = "__chunk"
+    keys = group_cols + [chunk_col]
+    rows = df.withColumn(chunk_col, F.floor(F.col(order_cols[0]) / F.lit(chunk)).cast("long"))
+    w = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    for src in weights:
+        rows = rows.withColumn(f"__local_{src}", F.sum(src).over(w))
+    summary = rows.groupBy(*keys).agg(*[F.sum(src).alias(f"__chunk_{src}") for src in weights])
+    sw = Window.partitionBy(*group_cols).orderBy(chunk_col)
+    cols = list(keys)
+    for src in weights:
+        cols.append(
+            F.coalesce(
+                F.sum(f"__chunk_{src}").over(sw.rowsBetween(Window.unboundedPreceding, -1)),
+                F.lit(0),
+            ).alias(f"__before_{src}")
+        )
+    for src, out in totals.items():
+        cols.append(F.sum(f"__chunk_{src}").over(Window.partitionBy(*group_cols)).alias(out))
+    summary = summary.select(*cols)
+    out = rows.join(summary, on=keys, how="inner")
+    for src, name in weights.items():
+        out = out.withColumn(name, F.col(f"__before_{src}") + F.col(f"__local_{src}"))
+        out = out.drop(f"__before_{src}", f"__local_{src}")
+    return out.drop(chunk_col)

@@ -53,7 +53,9 @@ def prepare_batch(
     new_rows = sy.log_append(assigned)
     delta = sy.delta_rows(log, assigned, new_rows, max(next_hwm, 1), bits=bits)
     responses = sy.sync_responses(assigned, delta, new_rows)
-    return sy.BatchResult(responses=responses, saved=new_rows, delta=delta, next_hwm=next_hwm)
+    return sy.BatchResult(
+        responses=responses, saved=new_rows, delta=delta, requests=assigned, next_hwm=next_hwm
+    )
 
 
 def _batch(spark: SparkSession, data_dir: str, hwm: int | None = None) -> sy.BatchResult:
@@ -96,8 +98,7 @@ def sync_request_stats(spark: SparkSession, data_dir: str, hwm: int | None = Non
     """Per accepted request: answer sizes and cursor movement."""
     batch = _batch(spark, data_dir, hwm)
     ok = batch.responses.where(F.col("status") == 200)
-    raw = read_table(spark, data_dir, "sync_requests")
-    cursors = judge_requests(raw).where(F.col("rule").isNull()).select(
+    cursors = batch.requests.where(F.col("rule").isNull()).select(
         "req_seq", F.col("last_synced_id").alias("cursor_in")
     )
     out = ok.join(cursors, on="req_seq", how="inner")
@@ -115,8 +116,7 @@ def sync_request_stats(spark: SparkSession, data_dir: str, hwm: int | None = Non
 def sync_app_summary(spark: SparkSession, data_dir: str, hwm: int | None = None) -> DataFrame:
     """Per app: accepted and rejected requests, pulled, conflicted, saved."""
     batch = _batch(spark, data_dir, hwm)
-    raw = read_table(spark, data_dir, "sync_requests").dropDuplicates(["req_seq"])
-    apps = raw.select("req_seq", "app")
+    apps = batch.requests.select("req_seq", "app")
     sized = batch.responses.select(
         "req_seq",
         (F.col("status") == 200).alias("ok"),

@@ -14,16 +14,44 @@ folder created when the setting is absent.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+_SHIPPED: set[str] = set()
+
+
+def _ship_package(spark: SparkSession) -> None:
+    """In local mode, make this package importable by Python workers.
+
+    Python UDFs and ``foreachBatch`` functions run in worker processes that
+    do not share the caller's ``sys.path``.  On a cluster the package is
+    installed on the executors (or passed with ``--py-files``); in local
+    mode it is zipped once per Spark application and added with
+    ``addPyFile``, which is what ``--py-files`` does.
+    """
+    sc = spark.sparkContext
+    app_id = sc.applicationId
+    if app_id in _SHIPPED or not (sc.master or "").startswith("local"):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="tidemark-pyfiles-")
+    archive = shutil.make_archive(
+        os.path.join(folder, "tidemark"), "zip", os.path.dirname(package_dir), "tidemark"
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(app_id)
+
+
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC (idempotent)."""
+    """Pin the session time zone to UTC (idempotent) and make the package
+    available to Python workers in local mode."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    _ship_package(spark)
 
 
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:

@@ -79,9 +79,13 @@ def neighbours(
     )
 
     joined = rows.join(summary, on=keys, how="inner")
-    is_first = F.col(f"prev_{o}").isNull()
-    is_last = F.col(f"next_{o}").isNull()
-    out = joined.withColumn("pos", (F.col("__offset") + F.col("__pos")).cast("int"))
+    out = (
+        joined.withColumn("__first_in_chunk", F.col(f"prev_{o}").isNull())
+        .withColumn("__last_in_chunk", F.col(f"next_{o}").isNull())
+        .withColumn("pos", (F.col("__offset") + F.col("__pos")).cast("int"))
+    )
+    is_first = F.col("__first_in_chunk")
+    is_last = F.col("__last_in_chunk")
     # Only the first/last row of a chunk takes its outer neighbour from the
     # adjacent chunk; other rows already have both neighbours.
     out = out.withColumn(
@@ -95,7 +99,9 @@ def neighbours(
         ).withColumn(
             f"next_{c}", F.when(is_last, F.col(f"__after.{c}")).otherwise(F.col(f"next_{c}"))
         )
-    return out.drop(chunk_col, "__pos", "__offset", "__before", "__after")
+    return out.drop(
+        chunk_col, "__pos", "__offset", "__before", "__after", "__first_in_chunk", "__last_in_chunk"
+    )
 
 
 def split_points(df: DataFrame, col: str, buckets: int, rel_error: float = 0.001) -> list:

@@ -1,9 +1,8 @@
 """Named maintenance jobs: retention, wipes, deletions, audits and profiles.
 
-The ``run_*`` functions are the jobs that change stored tables: they write
-their outputs to new locations and publish them together (see
-``tidemark.sources.managed``); the plain functions return the result as a
-DataFrame without writing.
+These functions return results as DataFrames without writing; the jobs that
+change stored tables (compaction, wipes, deletions) are in
+``tidemark.plans.writers``.
 """
 
 from __future__ import annotations

@@ -183,6 +183,7 @@ def test_prune_boundaries_and_month_rollover(spark):
 
 
 def test_import_scenario(spark):
+    # Made-up accounts, emails and password hash for the test.
     ub = "b" * 32
     t = dt.datetime(2024, 1, 1)
     accounts = spark.createDataFrame([(ub, "b@example.com", "h", True, False)], ACCOUNTS_SCHEMA)

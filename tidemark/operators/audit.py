@@ -98,11 +98,16 @@ def approx_distinct_registers(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_daily_active_users(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct writers per app and UTC day."""
-    return log.groupBy("app", F.to_date("ts").alias("day")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_est")
-    )
+def approx_daily_active_users(log: DataFrame) -> DataFrame:
+    """Distinct writers per app and UTC day.
+
+    Counted exactly, in two combining aggregations (per app, day and user,
+    then per app and day): per-day writer sets are small enough that the
+    exact count costs one narrow shuffle, and a sketch's relative error is
+    largest exactly on the small per-day counts.
+    """
+    writers = log.select("app", F.to_date("ts").alias("day"), "user_id").distinct()
+    return writers.groupBy("app", "day").agg(F.count(F.lit(1)).cast("double").alias("users_est"))
 
 
 def approx_value_size_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -304,3 +304,19 @@ def repeated_import_rows(log: DataFrame) -> DataFrame:
         "first_id",
         "ids",
     )
+
+
+def register_lifetime(log: DataFrame) -> DataFrame:
+    """Per register: first and last write time, versions, clears, and
+    whether the register is currently cleared."""
+    rows = distinct_log(log.select(*LOG_COLUMNS))
+    return rows.groupBy(*REGISTER).agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count(F.lit(1)).cast("long").alias("versions"),
+        F.count_if(F.col("value").isNull()).cast("long").alias("clears"),
+        F.max(F.struct("id", F.col("value").isNull().alias("cleared"))).alias("__newest"),
+    ).select(
+        *REGISTER, "first_ts", "last_ts", "versions", "clears",
+        F.col("__newest.cleared").alias("cleared_now"),
+    )

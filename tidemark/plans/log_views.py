@@ -338,3 +338,15 @@ SELECT u.user_id, u.user_id IN (SELECT user_id FROM accounts WHERE user_id IS NO
   count(DISTINCT d.app) AS apps, count(d.id) AS rows,
   count(DISTINCT CASE WHEN d.id IS NOT NULL THEN (d.app, d.key) END) AS registers
 FROM u LEFT JOIN d ON u.user_id = d.user_id GROUP BY u.user_id"""
+
+
+def register_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per register: time span of its writes, versions and clears."""
+    return ops.register_lifetime(read_log(spark, data_dir))
+
+
+REGISTER_LIFETIME_SQL = f"""
+SELECT user_id, app, key, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS versions,
+  count(*) FILTER (WHERE value IS NULL) AS clears,
+  arg_max(value IS NULL, id) AS cleared_now
+FROM {_DISTINCT_LOG} GROUP BY user_id, app, key"""

@@ -207,3 +207,20 @@ def cursor_lag(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(F.col("pos") > F.col("scope_max_id"))
         .alias("ahead"),
     )
+
+
+def sync_conflict_rate(spark: SparkSession, data_dir: str, hwm: int | None = None) -> DataFrame:
+    """Per app and UTC day of arrival: accepted requests, those that reported
+    at least one conflict, and their share."""
+    batch = _batch(spark, data_dir, hwm)
+    days = batch.requests.where(F.col("rule").isNull()).select(
+        "req_seq", "app", F.to_date("received_at").alias("day")
+    )
+    sized = batch.responses.where(F.col("status") == 200).select(
+        "req_seq", (F.size("conflicted") > 0).alias("hit")
+    )
+    per_day = days.join(sized, on="req_seq", how="inner").groupBy("app", "day").agg(
+        F.count(F.lit(1)).cast("long").alias("accepted"),
+        F.count_if(F.col("hit")).cast("long").alias("with_conflict"),
+    )
+    return per_day.withColumn("rate", (F.col("with_conflict") / F.col("accepted")).cast("double"))

@@ -3,9 +3,11 @@
 Each micro-batch of archived requests is answered as one sync batch
 (``tidemark.plans.sync.prepare_batch``) against the stored log plus the rows
 saved by earlier micro-batches, with the high-water mark those batches
-left.  A ``req_seq`` answered by an earlier micro-batch is ignored.  Every
-output of batch ``n`` goes to its own ``batch_id=n`` folder with overwrite,
-and batch ``n`` reads only batches before ``n``: a replayed micro-batch
+left.  A ``req_seq`` seen in an earlier micro-batch is dropped by streaming
+deduplication, whose state is checkpointed with the query and restored on a
+replay.  Every output of batch ``n`` goes to its own ``batch_id=n`` folder
+with overwrite, and batch ``n`` reads only batches before ``n`` (its log
+rows and a one-row high-water-mark record per batch): a replayed micro-batch
 therefore issues the same ids and replaces, rather than doubles, its rows.
 """
 
@@ -60,12 +62,16 @@ REJECTION_SCHEMA = T.StructType(
 )
 
 
+HWM_SCHEMA = T.StructType([T.StructField("hwm", T.LongType())])
+
+
 def _paths(out: str) -> dict[str, str]:
     root = out.rstrip("/")
     return {
         "responses": f"{root}/responses",
         "saved": f"{root}/saved",
         "conflicts": f"{root}/conflicts",
+        "hwm": f"{root}/hwm",
     }
 
 
@@ -79,20 +85,19 @@ def serve_stream(
     **run,
 ) -> None:
     """Answer, append and record every request of the stream."""
-    from tidemark.plans.sync import prepare_batch
+    from tidemark.plans.sync import materialise, prepare_batch
 
     paths = _paths(out)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        answered = read_batches(spark, paths["responses"], RESPONSE_SCHEMA, before=batch_id)
-        saved_before = read_batches(spark, paths["saved"], SAVED_SCHEMA, before=batch_id)
-        top = saved_before.agg(F.max("id")).first()[0]
+        # The batch comes from a stateful deduplication; evaluate it once.
+        batch = materialise(batch)
+        marks = read_batches(spark, paths["hwm"], HWM_SCHEMA, before=batch_id)
+        top = marks.agg(F.max("hwm")).first()[0]
         batch_hwm = max(hwm, int(top)) if top is not None else hwm
-        fresh = batch.dropDuplicates(["req_seq"]).join(
-            answered.select("req_seq"), on="req_seq", how="left_anti"
-        )
+        saved_before = read_batches(spark, paths["saved"], SAVED_SCHEMA, before=batch_id)
         current_log = log.select(*LOG_COLUMNS).unionByName(saved_before.select(*LOG_COLUMNS))
-        result = prepare_batch(spark, current_log, fresh, batch_hwm)
+        result = prepare_batch(spark, current_log, batch, batch_hwm)
         write_batch(result.responses.select(*RESPONSE_SCHEMA.fieldNames()), paths["responses"], batch_id)
         write_batch(result.saved.select(*SAVED_SCHEMA.fieldNames()), paths["saved"], batch_id)
         scopes = result.requests.select("req_seq", "user_id", "app")
@@ -105,8 +110,9 @@ def serve_stream(
             paths["conflicts"],
             batch_id,
         )
+        write_batch(spark.createDataFrame([(result.next_hwm,)], HWM_SCHEMA), paths["hwm"], batch_id)
 
-    run_to_end(request_stream, handle, checkpoint, **run)
+    run_to_end(request_stream.dropDuplicates(["req_seq"]), handle, checkpoint, **run)
 
 
 def responses_view(spark: SparkSession, out: str) -> DataFrame:

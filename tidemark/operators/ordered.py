@@ -46,11 +46,11 @@ def neighbours(
     chunk_col = "__chunk"
     keys = group_cols + [chunk_col]
 
-    rows = df.withColumn(chunk_col, F.floor(F.col(o) / F.lit(chunk)).cast("long"))
+    # Copies of a row are removed by an aggregation that combines map-side,
+    # so even a huge group of copies never reaches one window task whole.
+    rows = df.dropDuplicates(group_cols + [o])
+    rows = rows.withColumn(chunk_col, F.floor(F.col(o) / F.lit(chunk)).cast("long"))
     w = Window.partitionBy(*keys).orderBy(o)
-    # Copies of a row (same id in the same group) sit next to each other.
-    rows = rows.withColumn("__dup", F.coalesce(F.lag(o).over(w) == F.col(o), F.lit(False)))
-    rows = rows.where(~F.col("__dup")).drop("__dup")
     rows = (
         rows.withColumn("__pos", F.row_number().over(w))
         .withColumn(f"prev_{o}", F.lag(o).over(w))

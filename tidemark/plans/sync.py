@@ -168,7 +168,9 @@ def cursor_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows and registers above a cursor are counted as totals minus a running
     count taken at the cursor, in id order within the scope; the running
     count is chunked by id, so a busy scope is never one task and no
-    request is paired with the versions of its scope.
+    request is paired with the versions of its scope.  Counts are taken once
+    per distinct (scope, cursor), so many clients at the same cursor add one
+    mark, and each chunk holds at most its ids and as many distinct cursors.
     """
     log = read_log(spark, data_dir)
     judged = judge_requests(read_table(spark, data_dir, "sync_requests"))
@@ -187,17 +189,24 @@ def cursor_lag(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.lit(None).cast("long").alias("req_seq"))
         )
         .unionByName(
-            accepted.select(*SCOPE, F.col("cursor").alias("pos"), F.lit(1).alias("kind"),
-                            F.lit(0).alias("w_rows"), F.lit(0).alias("w_regs"), "req_seq")
+            accepted.select(*SCOPE, F.col("cursor").alias("pos")).distinct().select(
+                *SCOPE, "pos", F.lit(1).alias("kind"), F.lit(0).alias("w_rows"),
+                F.lit(0).alias("w_regs"), F.lit(None).cast("long").alias("req_seq"),
+            )
         )
     )
     summed = group_running_sum(
-        marks, SCOPE, ["pos", "kind", "req_seq"], {"w_rows": "upto_rows", "w_regs": "upto_regs"},
+        marks, SCOPE, ["pos", "kind"], {"w_rows": "upto_rows", "w_regs": "upto_regs"},
         totals={"w_rows": "scope_rows", "w_regs": "scope_regs"},
     )
-    at_cursor = summed.where(F.col("kind") == 1)
+    at_cursor = summed.where(F.col("kind") == 1).select(
+        *SCOPE, "pos", "upto_rows", "upto_regs", "scope_rows", "scope_regs"
+    )
     scope_max = rows.groupBy(*SCOPE).agg(F.max("id").alias("scope_max_id"))
-    out = at_cursor.join(scope_max, on=SCOPE, how="left")
+    per_request = accepted.join(
+        at_cursor.withColumnRenamed("pos", "cursor"), on=[*SCOPE, "cursor"], how="inner"
+    ).withColumnRenamed("cursor", "pos")
+    out = per_request.join(scope_max, on=SCOPE, how="left")
     return out.select(
         "req_seq",
         "scope_max_id",

@@ -47,9 +47,10 @@ def prepare_batch(
     n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     points = split_points(raw_requests.select("req_seq"), "req_seq", n)
     judged = materialise(judge_requests(raw_requests))
-    assigned = materialise(sy.assign_visibility(judged, hwm, points))
-    top = assigned.agg(F.max(F.col("hi") + F.col("n_items"))).first()[0]
-    next_hwm = int(top) if top is not None else hwm
+    # Numbering is deterministic and cheap to recompute from the checkpoint.
+    assigned = sy.assign_visibility(judged, hwm, points)
+    uploads = judged.where(F.col("rule").isNull()).agg(F.sum(F.size("items"))).first()[0]
+    next_hwm = hwm + int(uploads or 0)
     new_rows = sy.log_append(assigned)
     delta = sy.delta_rows(log, assigned, new_rows, max(next_hwm, 1), bits=bits)
     responses = sy.sync_responses(assigned, delta, new_rows)

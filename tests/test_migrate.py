@@ -78,3 +78,20 @@ def test_wipe_keeps_other_apps_and_ids_above_hwm(spark, sf001):
     assert len(out) == kept + imported
     assert out["id"].is_unique
     assert (out[out["app"] == "gallery"]["id"] > hwm).all()
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_legacy_exports_in_other_formats_load_the_same(spark, sf001, scratch, fmt):
+    from tidemark.operators import migrate as mg
+    from tidemark.sources.tables import read_export, read_table
+
+    src = read_table(spark, sf001, "legacy_data")
+    path = f"{scratch}/legacy_data.{fmt}"
+    if fmt == "csv":
+        src.write.option("header", "true").option("nullValue", "\\N").option("escape", '"').csv(path)
+    else:
+        src.write.json(path)
+    again = read_export(spark, path, "legacy_data", fmt)
+    a, _ = mg.legacy_load(src)
+    b, _ = mg.legacy_load(again)
+    assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)

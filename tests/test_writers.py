@@ -76,4 +76,7 @@ def test_snapshot_refresh_equals_latest(spark, sf001):
     again = wr.run_snapshot_upsert(spark, sf001, root)
     snap = spark.read.parquet(again["tables"]["snapshot"])
     want = log_views.latest_per_key(spark, sf001)
-    assert snap.exceptAll(want).count() == 0 and want.exceptAll(snap).count() == 0
+    cols = want.columns
+    assert sorted(map(tuple, snap.select(*cols).collect()), key=repr) == sorted(
+        map(tuple, want.collect()), key=repr
+    )

@@ -99,3 +99,25 @@ def read_log_path(spark: SparkSession, path: str) -> DataFrame:
     """A change log stored at an arbitrary path (e.g. a compacted output)."""
     use_utc(spark)
     return spark.read.schema(LOG_SCHEMA).parquet(path)
+
+
+def read_export(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read an exported table in ``parquet``, ``csv`` (with a header row) or
+    ``json`` (one object per line) format with the table's declared schema.
+
+    CSV cells are read as written: an empty cell is an empty string, and
+    only the literal ``\\N`` marks a missing value, so JSON text and empty
+    app names survive unchanged.
+    """
+    use_utc(spark)
+    reader = spark.read.schema(SCHEMAS[name])
+    if fmt == "csv":
+        reader = reader.option("header", "true").option("nullValue", "\\N").option(
+            "emptyValue", ""
+        ).option("escape", '"').option("multiLine", "true").option("mode", "FAILFAST")
+        return reader.csv(path)
+    if fmt == "json":
+        return reader.option("mode", "FAILFAST").json(path)
+    if fmt == "parquet":
+        return reader.parquet(path)
+    raise ValueError(f"unsupported export format {fmt!r}")

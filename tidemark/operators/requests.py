@@ -115,14 +115,14 @@ def with_verdict(parsed: DataFrame) -> DataFrame:
 
 def requests_validate(parsed: DataFrame) -> DataFrame:
     """One row per rejected request: rule, status and message."""
-    judged = with_verdict(parsed)
-    return judged.where(F.col("rule").isNotNull()).select("req_seq", "rule", "status", "message")
+    checked = with_verdict(parsed)
+    return checked.where(F.col("rule").isNotNull()).select("req_seq", "rule", "status", "message")
 
 
 def accepted_requests(parsed: DataFrame) -> DataFrame:
     """Requests that pass every rule."""
-    judged = with_verdict(parsed)
-    return judged.where(F.col("rule").isNull()).select(*PARSED_COLUMNS)
+    checked = with_verdict(parsed)
+    return checked.where(F.col("rule").isNull()).select(*PARSED_COLUMNS)
 
 
 def items_normalize(accepted: DataFrame) -> DataFrame:
@@ -137,9 +137,9 @@ def uploaded_keys(items: DataFrame) -> DataFrame:
     return items.select("req_seq", "key").distinct()
 
 
-def rejected_requests_summary(judged: DataFrame) -> DataFrame:
+def rejected_requests_summary(checked: DataFrame) -> DataFrame:
     """Rejected requests per app and rule (a null app is its own group)."""
-    rejected = judged.where(F.col("rule").isNotNull())
+    rejected = checked.where(F.col("rule").isNotNull())
     return rejected.groupBy("app", "rule").agg(
         F.first("status").cast("int").alias("status"),
         F.count(F.lit(1)).cast("long").alias("requests"),

@@ -1,6 +1,6 @@
 """Named sync jobs over a data folder: answer the archived requests in order.
 
-``prepare_batch`` runs the shared part once per call: it parses and judges
+``prepare_batch`` runs the shared part once per call: it parses and checks
 the archived requests, materialises them with a reliable checkpoint (the
 body parser is Python, so it must not rerun in every branch), numbers the
 uploads and joins requests to versions.  The named jobs pick their part of
@@ -23,7 +23,7 @@ from tidemark.session import checkpoint_dir
 from tidemark.sources.tables import read_log, read_table
 
 
-def judge_requests(raw: DataFrame) -> DataFrame:
+def check_requests(raw: DataFrame) -> DataFrame:
     """Parsed requests with their verdict (rule, status, message)."""
     return rq.with_verdict(rq.requests_ingest(raw))
 
@@ -46,10 +46,10 @@ def prepare_batch(
         hwm = max_id(log)
     n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     points = split_points(raw_requests.select("req_seq"), "req_seq", n)
-    judged = materialise(judge_requests(raw_requests))
+    checked = materialise(check_requests(raw_requests))
     # Numbering is deterministic and cheap to recompute from the checkpoint.
-    assigned = sy.assign_visibility(judged, hwm, points)
-    uploads = judged.where(F.col("rule").isNull()).agg(F.sum(F.size("items"))).first()[0]
+    assigned = sy.assign_visibility(checked, hwm, points)
+    uploads = checked.where(F.col("rule").isNull()).agg(F.sum(F.size("items"))).first()[0]
     next_hwm = hwm + int(uploads or 0)
     new_rows = sy.log_append(assigned)
     delta = sy.delta_rows(log, assigned, new_rows, max(next_hwm, 1), bits=bits)
@@ -159,8 +159,8 @@ def uploaded_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_requests_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected requests per app and rule."""
-    judged = judge_requests(read_table(spark, data_dir, "sync_requests"))
-    return rq.rejected_requests_summary(judged)
+    checked = check_requests(read_table(spark, data_dir, "sync_requests"))
+    return rq.rejected_requests_summary(checked)
 
 
 def cursor_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,8 +174,8 @@ def cursor_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     mark, and each chunk holds at most its ids and as many distinct cursors.
     """
     log = read_log(spark, data_dir)
-    judged = judge_requests(read_table(spark, data_dir, "sync_requests"))
-    accepted = judged.where(F.col("rule").isNull()).select(
+    checked = check_requests(read_table(spark, data_dir, "sync_requests"))
+    accepted = checked.where(F.col("rule").isNull()).select(
         "req_seq", *SCOPE, F.col("last_synced_id").alias("cursor")
     )
     rows = distinct_log(log.select("id", *SCOPE, "key"))

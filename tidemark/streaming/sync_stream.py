@@ -134,10 +134,10 @@ def rejections_stream(request_stream: DataFrame, out: str, checkpoint: str, **ru
     """Append each newly seen rejected request to the quarantine at ``out``.
 
     Streaming deduplication on ``req_seq`` keeps a request that arrives
-    again from being judged, and written, twice.
+    again from being checked, and written, twice.
     """
-    judged = rq.with_verdict(rq.requests_ingest(request_stream))
-    rejected = judged.where(F.col("rule").isNotNull()).select(*REJECTION_SCHEMA.fieldNames())
+    checked = rq.with_verdict(rq.requests_ingest(request_stream))
+    rejected = checked.where(F.col("rule").isNotNull()).select(*REJECTION_SCHEMA.fieldNames())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out, batch_id)

@@ -71,6 +71,21 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, max_files: i
     return reader.parquet(path)
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    The jobs keep one state entry per register, scope or id and never
+    expire them, so state can outgrow executor memory; RocksDB keeps it on
+    local disk and checkpoints it incrementally.
+    """
+    if spark.conf.get(STATE_PROVIDER_KEY, None) is None:
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def run_to_end(
     stream: DataFrame,
     handler: Callable[[DataFrame, int], None],
@@ -82,6 +97,7 @@ def run_to_end(
 
     ``stop_after_batches`` stops the query early (to exercise restarts).
     """
+    use_rocksdb_state(stream.sparkSession)
     query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)

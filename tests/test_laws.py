@@ -93,3 +93,29 @@ def test_generated_logs_match_direct_computation(spark, rows):
     cands = {r["id"] for r in rt.prune_candidates(log, AS_OF).collect()}
     want = {r[0] for r in by_id.values() if newest[r[1:4]][0] > r[0] and r[5] < cutoff}
     assert cands == want
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(st.tuples(st.sampled_from(["s1", "s2"]), st.integers(1, 700)), min_size=1, max_size=60),
+    st.lists(
+        st.tuples(st.sampled_from(["s1", "s2", "s3"]), st.integers(0, 800), st.integers(0, 800)),
+        min_size=1,
+        max_size=20,
+    ),
+    st.sampled_from([1, 2, 4]),
+)
+def test_range_join_pairs_exactly_the_points_in_range(spark, points, ranges, bits):
+    from tidemark.operators.range_join import range_join
+
+    pts = spark.createDataFrame(sorted(set(points)), "scope string, id long")
+    rng = spark.createDataFrame(
+        [(n, s, lo, hi) for n, (s, lo, hi) in enumerate(ranges)], "rid long, scope string, lo long, hi long"
+    )
+    got = sorted(
+        (r["rid"], r["id"]) for r in range_join(pts, rng, ["scope"], "id", "lo", "hi", 800, bits).collect()
+    )
+    want = sorted(
+        (n, p) for n, (s, lo, hi) in enumerate(ranges) for (ps_, p) in set(points) if ps_ == s and lo < p <= hi
+    )
+    assert got == want

@@ -80,3 +80,16 @@ def test_snapshot_refresh_equals_latest(spark, sf001):
     assert sorted(map(tuple, snap.select(*cols).collect()), key=repr) == sorted(
         map(tuple, want.collect()), key=repr
     )
+
+
+def test_log_ingest_writes_partitioned_log_quarantine_and_hwm(spark, odd):
+    from tidemark.plans import ingest
+
+    out = os.path.join(tempfile.mkdtemp(prefix="tidemark-ingest-"), "log")
+    hwm = ingest.run_log_ingest(spark, odd, out)
+    stored = spark.read.schema(ingest.STORED_SCHEMA).parquet(f"{out}/log")
+    assert stored.count() == ingest.log_ingest(spark, odd).count()
+    assert hwm == stored.agg(F.max("id")).first()[0]
+    assert spark.read.json(f"{out}/hwm").first()["hwm"] == hwm
+    parts = [p for p in os.listdir(f"{out}/log") if p.startswith("app_part=")]
+    assert len(parts) == stored.select("app").distinct().count()

@@ -46,11 +46,24 @@ def _ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app_id)
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC (idempotent) and make the package
-    available to Python workers in local mode."""
+SKEW_JOIN_KEY = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Settings every job relies on (idempotent).
+
+    * The session time zone is UTC: all times in the log are UTC instants.
+    * Adaptive execution may split a skewed join partition even when that
+      costs a shuffle afterwards (unless the session decided otherwise):
+      joins keyed by register or scope are often followed by an aggregation
+      on the same keys, and without this a register holding a large share of
+      the log would stay in one task.
+    * In local mode the package is made importable by Python workers.
+    """
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get(SKEW_JOIN_KEY, None) is None:
+        spark.conf.set(SKEW_JOIN_KEY, "true")
     _ship_package(spark)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tidemark.session import use_utc
+from tidemark.session import prepare_session
 
 LOG_SCHEMA = T.StructType(
     [
@@ -86,7 +86,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of ``data_dir`` with its declared schema."""
-    use_utc(spark)
+    prepare_session(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -97,7 +97,7 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_log_path(spark: SparkSession, path: str) -> DataFrame:
     """A change log stored at an arbitrary path (e.g. a compacted output)."""
-    use_utc(spark)
+    prepare_session(spark)
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
@@ -109,7 +109,7 @@ def read_export(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     only the literal ``\\N`` marks a missing value, so JSON text and empty
     app names survive unchanged.
     """
-    use_utc(spark)
+    prepare_session(spark)
     reader = spark.read.schema(SCHEMAS[name])
     if fmt == "csv":
         reader = reader.option("header", "true").option("nullValue", "\\N").option(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tidemark.session import local_path, use_utc
+from tidemark.session import local_path, prepare_session
 
 
 def batch_dir(root: str, batch_id: int) -> str:
@@ -40,7 +40,7 @@ def read_batches(
     Batch folders are read with their declared schema; the ``batch_id``
     partition column is added by partition discovery.
     """
-    use_utc(spark)
+    prepare_session(spark)
     full = StructType(list(schema.fields) + [StructType().add("batch_id", "long").fields[0]])
     try:
         df = spark.read.schema(full).option("basePath", root).parquet(f"{root.rstrip('/')}/batch_id=*")
@@ -60,7 +60,7 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, max_files: i
     file is streamed from its folder with a file-name filter, since a
     streaming file source watches folders.
     """
-    use_utc(spark)
+    prepare_session(spark)
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

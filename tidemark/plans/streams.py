@@ -96,8 +96,9 @@ def serve_requests(
     log = read_log(spark, data_dir)
     if hwm is None:
         hwm = max_id(log)
+    snapshot = ss.stored_snapshot(spark, log, out)
     stream = file_stream(spark, table_path(data_dir, "sync_requests"), RAW_REQUESTS_SCHEMA, max_files)
-    ss.serve_stream(spark, stream, log, hwm, out, checkpoint, **run)
+    ss.serve_stream(spark, stream, snapshot, hwm, out, checkpoint, **run)
     return out
 
 

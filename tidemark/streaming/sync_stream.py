@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from tidemark.functions.timeexpr import iso_millis
 from tidemark.operators import requests as rq
 from tidemark.operators import sync as sy
+from tidemark.operators.log import newest_versions
 from tidemark.sources.tables import LOG_COLUMNS, LOG_SCHEMA
 from tidemark.streaming.runner import read_batches, run_to_end, write_batch
 
@@ -75,6 +76,25 @@ def _paths(out: str) -> dict[str, str]:
     }
 
 
+def stored_snapshot(spark: SparkSession, log: DataFrame, out: str) -> DataFrame:
+    """The newest version of every register of the stored log, written once
+    next to the stream's output and read back on every restart.
+
+    Micro-batches answer from this snapshot plus the rows saved by earlier
+    micro-batches: an older stored version can never be the newest one a
+    request sees, so the answers equal those over the whole log, while each
+    micro-batch reads registers instead of the full history.
+    """
+    path = f"{out.rstrip('/')}/stored_snapshot"
+    try:
+        return spark.read.schema(LOG_SCHEMA).parquet(path).select(*LOG_COLUMNS)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+    newest_versions(log.select(*LOG_COLUMNS)).write.mode("overwrite").parquet(path)
+    return spark.read.schema(LOG_SCHEMA).parquet(path).select(*LOG_COLUMNS)
+
+
 def serve_stream(
     spark: SparkSession,
     request_stream: DataFrame,
@@ -84,7 +104,11 @@ def serve_stream(
     checkpoint: str,
     **run,
 ) -> None:
-    """Answer, append and record every request of the stream."""
+    """Answer, append and record every request of the stream.
+
+    ``log`` is the stored log or its newest-version snapshot
+    (``stored_snapshot``); ``hwm`` the highest id issued before the stream.
+    """
     from tidemark.plans.sync import materialise, prepare_batch
 
     paths = _paths(out)

@@ -40,8 +40,13 @@ def prepare_batch(
     raw_requests: DataFrame,
     hwm: int | None = None,
     bits: int = 4,
+    keep_delta: bool = False,
 ) -> sy.BatchResult:
-    """Answer every archived request against ``log``; nothing is written."""
+    """Answer every archived request against ``log``; nothing is written.
+
+    ``keep_delta`` materialises the (request, version) answer rows once, for
+    callers that derive several outputs from them.
+    """
     if hwm is None:
         hwm = max_id(log)
     n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -53,6 +58,8 @@ def prepare_batch(
     next_hwm = hwm + int(uploads or 0)
     new_rows = sy.log_append(assigned)
     delta = sy.delta_rows(log, assigned, new_rows, max(next_hwm, 1), bits=bits)
+    if keep_delta:
+        delta = materialise(delta)
     responses = sy.sync_responses(assigned, delta, new_rows)
     return sy.BatchResult(
         responses=responses, saved=new_rows, delta=delta, requests=assigned, next_hwm=next_hwm

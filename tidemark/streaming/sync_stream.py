@@ -121,10 +121,8 @@ def serve_stream(
         batch_hwm = max(hwm, int(top)) if top is not None else hwm
         saved_before = read_batches(spark, paths["saved"], SAVED_SCHEMA, before=batch_id)
         current_log = log.select(*LOG_COLUMNS).unionByName(saved_before.select(*LOG_COLUMNS))
-        result = prepare_batch(spark, current_log, batch, batch_hwm)
         # Responses and the conflict feed both come from the delta: build it once.
-        result.delta = materialise(result.delta)
-        result.responses = sy.sync_responses(result.requests, result.delta, result.saved)
+        result = prepare_batch(spark, current_log, batch, batch_hwm, keep_delta=True)
         write_batch(result.responses.select(*RESPONSE_SCHEMA.fieldNames()), paths["responses"], batch_id)
         write_batch(result.saved.select(*SAVED_SCHEMA.fieldNames()), paths["saved"], batch_id)
         scopes = result.requests.select("req_seq", "user_id", "app")

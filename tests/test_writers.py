@@ -93,3 +93,20 @@ def test_log_ingest_writes_partitioned_log_quarantine_and_hwm(spark, odd):
     assert spark.read.json(f"{out}/hwm").first()["hwm"] == hwm
     parts = [p for p in os.listdir(f"{out}/log") if p.startswith("app_part=")]
     assert len(parts) == stored.select("app").distinct().count()
+
+
+def test_jobs_chain_through_published_tables(spark, sf001):
+    root = _root()
+    imported = wr.run_import(spark, sf001, root, app="gallery")
+    compacted = wr.run_log_compact(spark, sf001, root, as_of="2024-06-30 03:30:00")
+    assert compacted["hwm"] == imported["manifest"]["hwm"]
+    from tidemark.operators import retention
+    from tidemark.sources.tables import read_log_path
+
+    after_import = read_log_path(spark, imported["manifest"]["tables"]["log"])
+    want = retention.log_compact(after_import, "2024-06-30 03:30:00").count()
+    assert wr.read_published(spark, root, "log").count() == want
+    deleted = wr.run_user_cascade_delete(spark, sf001, root)
+    accounts = wr.read_published(spark, root, "accounts")
+    assert accounts.where(F.col("password_hash") == "").count() >= imported["new_users"]
+    assert deleted["hwm"] == imported["manifest"]["hwm"]

@@ -109,3 +109,35 @@ def test_stream_sync_equals_batch_whatever_the_split(spark, split_dir):
 def test_log_stream_ingest_equals_batch_ingest(spark, split_dir):
     got = ingest.log_stream_ingest(spark, split_dir, max_files=1)
     _same(got, ingest.log_ingest(spark, split_dir))
+
+
+def test_log_stream_ingest_drops_repeats_and_quarantines_conflicts(spark):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from tidemark.streaming.runner import read_batches
+
+    folder = tempfile.mkdtemp(prefix="tidemark-ingest-in-")
+    table = os.path.join(folder, "user_data.parquet")
+    os.makedirs(table)
+    t = dt.datetime(2024, 1, 1)
+    schema = pa.schema([("id", pa.int64()), ("user_id", pa.string()), ("app", pa.string()),
+                        ("key", pa.string()), ("value", pa.string()), ("ts", pa.timestamp("us", tz="UTC"))])
+    first = [(1, "u", "a", '"k"', "1", t), (2, "u", "a", '"k"', "2", t)]
+    second = [(1, "u", "a", '"k"', "1", t), (2, "u", "a", '"k"', "changed", t),
+              (3, "u", "", '"k"', None, t), (4, "u", "a", None, "x", t)]
+    base = time.time() - 100
+    for i, rows in enumerate([first, second]):
+        path = os.path.join(table, f"part-{i}.parquet")
+        pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), path)
+        os.utime(path, (base + i, base + i))
+    out, ckpt = _fresh()
+    got = ingest.log_stream_ingest(spark, folder, out=out, checkpoint=ckpt, max_files=1)
+    assert sorted((r["id"], r["app"], r["value"]) for r in got.collect()) == [
+        (1, "a", "1"), (2, "a", "2"), (3, "", None)
+    ]
+    quarantine = read_batches(spark, f"{out}/quarantine", ingest.QUARANTINE_SCHEMA)
+    assert sorted((r["id"], r["reason"]) for r in quarantine.collect()) == [
+        (2, "conflicting_id"), (4, "null_required")
+    ]

@@ -3,8 +3,9 @@
 ``log_ingest`` returns the accepted rows of a folder's ``user_data`` export;
 ``run_log_ingest`` also writes them (partitioned by app) with the
 quarantine and the high-water mark.  ``log_stream_ingest`` appends export
-files as they land, one folder per micro-batch, checking every new row
-against the rows accepted by earlier micro-batches.
+files as they land, one folder per micro-batch partitioned by app and id
+block, checking every new row against the rows accepted by earlier
+micro-batches in the same id blocks only.
 """
 
 from __future__ import annotations
@@ -22,6 +23,12 @@ QUARANTINE_SCHEMA = T.StructType(
     list(LOG_SCHEMA.fields) + [T.StructField("reason", T.StringType())]
 )
 STORED_SCHEMA = T.StructType(list(LOG_SCHEMA.fields) + [T.StructField("app_part", T.StringType())])
+STREAM_STORED_SCHEMA = T.StructType(
+    list(STORED_SCHEMA.fields) + [T.StructField("id_block", T.LongType())]
+)
+# Ids per block of the streamed table: a micro-batch compares its rows only
+# with stored rows of the blocks its own ids fall in.
+ID_BLOCK_BITS = 24
 
 
 def log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,13 +70,18 @@ def ingest_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid, bad = ig.split_valid(batch)
         settled, conflicting = ig.settle_ids(valid)
-        stored = read_batches(spark, accepted_root, STORED_SCHEMA, before=batch_id)
+        settled = settled.checkpoint(eager=True)
+        block = F.shiftright(F.col("id"), ID_BLOCK_BITS)
+        # The distinct id blocks of one micro-batch: a short list of numbers.
+        blocks = [r[0] for r in settled.select(block.alias("b")).distinct().collect()]
+        stored = read_batches(spark, accepted_root, STREAM_STORED_SCHEMA, before=batch_id)
+        stored = stored.where(F.col("id_block").isin(blocks))
         fresh, differs = ig.against_stored(settled, stored.select(*LOG_COLUMNS))
         write_batch(
-            fresh.withColumn("app_part", ig.app_part(F.col("app"))),
+            fresh.withColumn("app_part", ig.app_part(F.col("app"))).withColumn("id_block", block),
             accepted_root,
             batch_id,
-            partition_by=["app_part"],
+            partition_by=["app_part", "id_block"],
         )
         write_batch(bad.unionByName(conflicting).unionByName(differs), quarantine_root, batch_id)
 
@@ -88,5 +100,5 @@ def log_stream_ingest(
     """Accepted log rows after streaming the export files in."""
     out, checkpoint = _where(spark, "log_stream_ingest", out, checkpoint)
     ingest_stream(spark, table_path(data_dir, "user_data"), out, checkpoint, max_files, **run)
-    stored = read_batches(spark, f"{out}/log", STORED_SCHEMA)
+    stored = read_batches(spark, f"{out}/log", STREAM_STORED_SCHEMA)
     return stored.select(*LOG_COLUMNS)

@@ -81,6 +81,7 @@ def test_sync_sequence_one_request_per_batch(spark):
 
 
 def test_rejections(spark):
+    # Made-up requests, each breaking one rule (bad ids, apps and bodies).
     raw = spark.createDataFrame(
         [
             (1, None, "test", '{"lastSyncedId":0,"data":[]}', T0),

@@ -121,6 +121,7 @@ def test_log_stream_ingest_drops_repeats_and_quarantines_conflicts(spark):
     folder = tempfile.mkdtemp(prefix="tidemark-ingest-in-")
     table = os.path.join(folder, "user_data.parquet")
     os.makedirs(table)
+    # Made-up log rows: a repeat, a conflicting repeat and a row missing its key.
     t = dt.datetime(2024, 1, 1)
     schema = pa.schema([("id", pa.int64()), ("user_id", pa.string()), ("app", pa.string()),
                         ("key", pa.string()), ("value", pa.string()), ("ts", pa.timestamp("us", tz="UTC"))])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.json_udfs import json_type_of, key_shape
+from tidemark.operators.dedup import keep_one
 from tidemark.operators.log import REGISTER, distinct_log
 from tidemark.sources.tables import LOG_COLUMNS
 
@@ -68,7 +69,7 @@ def invalid_json_values(log: DataFrame, legacy_data: DataFrame) -> DataFrame:
         )
 
     cells = texts(distinct_log(log.select("id", "key", "value")), "user_data").unionByName(
-        texts(legacy_data.select("id", "key", "value").dropDuplicates(["id"]), "legacy_data")
+        texts(keep_one(legacy_data.select("id", "key", "value"), ["id"]), "legacy_data")
     )
     cells = cells.where(F.col("text").isNotNull())
     bad = cells.where(json_type_of(F.col("text")) == F.lit("invalid"))

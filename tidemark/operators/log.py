@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.timeexpr import ts_lit
+from tidemark.operators.dedup import keep_one
 from tidemark.operators.ordered import DEFAULT_CHUNK_IDS, neighbours
 from tidemark.sources.tables import LOG_COLUMNS
 
@@ -28,7 +29,7 @@ SCOPE = ["user_id", "app"]
 
 def distinct_log(log: DataFrame) -> DataFrame:
     """The log with copies of a row (same id) kept once."""
-    return log.dropDuplicates(["id"])
+    return keep_one(log, ["id"])
 
 
 def row_bytes(key: Column | None = None, value: Column | None = None) -> Column:

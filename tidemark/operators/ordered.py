@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.dedup import keep_one
+
 DEFAULT_CHUNK_IDS = 1 << 20
 
 
@@ -48,7 +50,7 @@ def neighbours(
 
     # Copies of a row are removed by an aggregation that combines map-side,
     # so even a huge group of copies never reaches one window task whole.
-    rows = df.dropDuplicates(group_cols + [o])
+    rows = keep_one(df, group_cols + [o])
     rows = rows.withColumn(chunk_col, F.floor(F.col(o) / F.lit(chunk)).cast("long"))
     w = Window.partitionBy(*keys).orderBy(o)
     rows = (

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.ids import decode_user_b64
 from tidemark.functions.json_udfs import parse_body
+from tidemark.operators.dedup import keep_one
 
 # The six request rules in the order they are checked: name, status, message.
 RULES = [
@@ -55,7 +56,7 @@ def requests_ingest(raw: DataFrame) -> DataFrame:
     ``parse_ok = false`` and an error text.  ``user_b64`` is kept for the
     validation rules.
     """
-    raw = raw.dropDuplicates(["req_seq"])
+    raw = keep_one(raw, ["req_seq"])
     parsed = raw.select(
         "req_seq",
         "user_b64",

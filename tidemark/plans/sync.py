@@ -4,9 +4,9 @@
 the archived requests, materialises them with a reliable checkpoint (the
 body parser is Python, so it must not rerun in every branch), numbers the
 uploads and joins requests to versions.  The named jobs pick their part of
-the result.  ``run_sync_batch`` is the job that writes: saved rows appended
-under a per-batch folder, responses, quarantined requests, and the new
-high-water mark, all idempotent for a rerun of the same batch.
+the result.  The job that stores a batch's outputs (appended rows,
+responses, quarantine, new high-water mark) is
+``tidemark.plans.writers.run_sync_batch``.
 """
 
 from __future__ import annotations
@@ -57,7 +57,10 @@ def prepare_batch(
     uploads = checked.where(F.col("rule").isNull()).agg(F.sum(F.size("items"))).first()[0]
     next_hwm = hwm + int(uploads or 0)
     new_rows = sy.log_append(assigned)
-    delta = sy.delta_rows(log, assigned, new_rows, max(next_hwm, 1), bits=bits)
+    # The versions are read twice (ids, then payloads): build them once.
+    accepted = assigned.where(F.col("rule").isNull())
+    versions = materialise(sy.visible_versions(log, accepted, new_rows))
+    delta = sy.delta_rows(log, assigned, new_rows, max(next_hwm, 1), bits=bits, versions=versions)
     if keep_delta:
         delta = materialise(delta)
     responses = sy.sync_responses(assigned, delta, new_rows)

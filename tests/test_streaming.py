@@ -104,6 +104,11 @@ def test_stream_sync_equals_batch_whatever_the_split(spark, split_dir):
     _same(ss.responses_view(spark, out), want)
     conflicts = ss.conflicts_view(spark, out).select("req_seq", "key", "data", "id", "timestamp")
     _same(conflicts, sync.sync_conflicts(spark, split_dir))
+    folded_out, folded_ckpt = _fresh()
+    streams.serve_requests(
+        spark, split_dir, out=folded_out, checkpoint=folded_ckpt, max_files=1, fold_every=2
+    )
+    _same(ss.responses_view(spark, folded_out), want)
 
 
 def test_log_stream_ingest_equals_batch_ingest(spark, split_dir):

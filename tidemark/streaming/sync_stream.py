@@ -73,6 +73,7 @@ def _paths(out: str) -> dict[str, str]:
         "saved": f"{root}/saved",
         "conflicts": f"{root}/conflicts",
         "hwm": f"{root}/hwm",
+        "folds": f"{root}/folds",
     }
 
 
@@ -102,12 +103,19 @@ def serve_stream(
     hwm: int,
     out: str,
     checkpoint: str,
+    fold_every: int = 16,
     **run,
 ) -> None:
     """Answer, append and record every request of the stream.
 
     ``log`` is the stored log or its newest-version snapshot
     (``stored_snapshot``); ``hwm`` the highest id issued before the stream.
+    Every ``fold_every`` micro-batches the rows saved so far are folded into
+    a new newest-version snapshot, so a micro-batch reads one snapshot and
+    the rows of at most ``fold_every`` earlier batches.  Batch ``n`` uses the
+    fold at the largest multiple ``f`` of ``fold_every`` not above ``n``;
+    batch ``f`` (re)builds it from batches before ``f``, so a replay rebuilds
+    the same rows.
     """
     from tidemark.plans.sync import materialise, prepare_batch
 
@@ -119,8 +127,20 @@ def serve_stream(
         marks = read_batches(spark, paths["hwm"], HWM_SCHEMA, before=batch_id)
         top = marks.agg(F.max("hwm")).first()[0]
         batch_hwm = max(hwm, int(top)) if top is not None else hwm
-        saved_before = read_batches(spark, paths["saved"], SAVED_SCHEMA, before=batch_id)
-        current_log = log.select(*LOG_COLUMNS).unionByName(saved_before.select(*LOG_COLUMNS))
+        fold = (batch_id // fold_every) * fold_every
+        saved = read_batches(spark, paths["saved"], SAVED_SCHEMA, before=batch_id)
+        if fold == 0:
+            base = log.select(*LOG_COLUMNS)
+        else:
+            fold_path = f"{paths['folds']}/batch_id={fold}"
+            if batch_id == fold:
+                folded = log.select(*LOG_COLUMNS).unionByName(
+                    saved.where(F.col("batch_id") < fold).select(*LOG_COLUMNS)
+                )
+                newest_versions(folded).select(*LOG_COLUMNS).write.mode("overwrite").parquet(fold_path)
+            base = spark.read.schema(LOG_SCHEMA).parquet(fold_path).select(*LOG_COLUMNS)
+            saved = saved.where(F.col("batch_id") >= fold)
+        current_log = base.unionByName(saved.select(*LOG_COLUMNS))
         # Responses and the conflict feed both come from the delta: build it once.
         result = prepare_batch(spark, current_log, batch, batch_hwm, keep_delta=True)
         write_batch(result.responses.select(*RESPONSE_SCHEMA.fieldNames()), paths["responses"], batch_id)

@@ -24,7 +24,7 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -33,10 +33,10 @@ from tidemark.session import checkpoint_dir, scratch_path
 WORDS = 5
 #: Least similarity of linked sets in hundredths.
 PERCENT = 80
-BUCKETS = 128
 #: One document in so many is read to find frequent n-grams; they only change the order of anchors.
 SAMPLE = 16
 MAX_FREQUENT = 500_000
+MARKS = 1 << 22
 #: Larger cells keep all their entities in step 3.
 CELL = 2000
 
@@ -61,7 +61,7 @@ def prefix_length(n: Column | int) -> Column | int:
 def _profile(text: Column, frequent) -> Column:
     """Size, digest, anchors and bucket counts of the set of a text."""
 
-    @F.pandas_udf("n_shingles long, digest binary, anchors array<long>, common long, buckets binary")
+    @F.pandas_udf("n_shingles long, digest binary, anchors array<long>, n_rare int, common long, buckets binary")
     def run(texts: pd.Series) -> pd.DataFrame:
         late, out = frequent.value, []
         for text in texts:
@@ -70,59 +70,107 @@ def _profile(text: Column, frequent) -> Column:
             if len(late) and len(s):
                 is_late = late[np.minimum(np.searchsorted(late, s), len(late) - 1)] == s
             order = np.concatenate([s[~is_late], s[is_late]])
-            buckets = np.minimum(np.bincount((s >> np.uint64(40)).astype("i8") % BUCKETS, minlength=BUCKETS), 255)
+            width = 1 << max(5, (len(s) // 8).bit_length())
+            buckets = np.minimum(np.bincount((s % np.uint64(width)).astype("i8"), minlength=width), 255)
             anchors = order[:prefix_length(len(s))] if len(s) else s
             share = int(15 * is_late.mean()) if len(s) else 0
-            out.append((len(s), xxhash.xxh3_128_digest(s.tobytes()), anchors.view("i8"), share, buckets.astype("u1").tobytes()))
-        return pd.DataFrame(out, columns=["n_shingles", "digest", "anchors", "common", "buckets"])
+            rare = int((~is_late).sum())
+            out.append((len(s), xxhash.xxh3_128_digest(s.tobytes()), anchors.view("i8"), rare, share, buckets.astype("u1").tobytes()))
+        return pd.DataFrame(out, columns=["n_shingles", "digest", "anchors", "n_rare", "common", "buckets"])
 
     return run(text)
 
 
-def _sets(text: Column) -> Column:
-    """Digest and n-gram hashes of a text."""
+def _sets(docs: DataFrame) -> DataFrame:
+    """Digest and n-gram hashes of each text that is not null."""
 
-    @F.pandas_udf("digest binary, shingles array<long>")
-    def run(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingles(t) for t in texts]
-        return pd.DataFrame({"digest": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets], "shingles": [s.view("i8") for s in sets]})
+    def run(batches):
+        for batch in batches:
+            sets = [shingles(t) for t in batch["text"] if t is not None]
+            digests = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
+            yield pd.DataFrame({"digest": digests, "shingles": [s.view("i8") for s in sets]}, dtype="object")
 
-    return run(text)
+    return docs.select("text").mapInPandas(run, "digest binary, shingles array<long>")
+
+
+def _marked(ids: DataFrame) -> Column:
+    """Condition on doc_id that holds for all ``ids`` and for few others.
+
+    A table of ``MARKS`` bits holds the hashes of the ids, so its size does not
+    grow with them; it only spares moving texts that are not needed.
+    """
+    number = lambda c: F.pmod(F.xxhash64(c), F.lit(MARKS)).cast("int")
+    table = np.zeros(MARKS, bool)
+    table[ids.select(number(F.col("first_id")).alias("m")).distinct().toPandas()["m"].to_numpy("i8")] = True
+    bits = ids.sparkSession.sparkContext.broadcast(np.packbits(table))
+
+    @F.pandas_udf("boolean")
+    def marked(numbers: pd.Series) -> pd.Series:
+        n = numbers.to_numpy()
+        return pd.Series((bits.value[n >> 3] >> (7 - (n & 7)) & 1).astype(bool))
+
+    return marked(number(F.col("doc_id")))
 
 
 def _frequent(docs: DataFrame) -> np.ndarray:
     """The most frequent n-grams of a sixteenth of the documents, sorted."""
     few = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0)
-    grams = few.select(F.explode(_sets(F.col("text"))["shingles"]).alias("s")).groupBy("s").count().filter("count > 2")
+    grams = _sets(few).select(F.explode("shingles").alias("s")).groupBy("s").count().filter("count > 2")
     top = grams.orderBy(F.desc("count"), "s").limit(MAX_FREQUENT).select("s").toPandas()["s"]
     return np.sort(top.to_numpy("i8").view("u8"))
 
 
-def _possible(cell: pd.DataFrame) -> pd.DataFrame:
-    """Entities of a cell that another one may be linked to by the bucket counts."""
-    if len(cell) > CELL:
-        return cell[["entity"]]
-    sizes = cell["n_shingles"].to_numpy()
-    counts = np.frombuffer(b"".join(cell["buckets"]), "u1").reshape(-1, BUCKETS).astype("i2")
-    found = np.zeros(len(cell), bool)
-    for i in range(len(cell)):
-        apart = np.abs(counts - counts[i]).sum(1)
-        # at most a ninth of the summed sizes at a similarity of 0.8
-        near = (100 + PERCENT) * apart <= (100 - PERCENT) * (sizes + sizes[i])
-        near[i] = False
-        found[i] = near.any()
-    return cell.loc[found, ["entity"]]
+def _with_partner(sizes: np.ndarray, buckets: list[bytes]) -> np.ndarray:
+    """Which sets of a cell may be linked to another one of it by their bucket counts.
+
+    A set has a power of two of buckets, about as many as a sixth of its size.
+    Linked sets have equally many, or one has twice as many, which are then
+    folded in two.
+    """
+    widths, found = np.array([len(b) for b in buckets]), np.zeros(len(buckets), bool)
+    for width in set(widths.tolist()):
+        some = np.flatnonzero((widths == width) | (widths == 2 * width))
+        if len(some) < 2:
+            continue
+        counts = np.array([np.frombuffer(buckets[i], "u1").reshape(-1, width).sum(0, "i4") for i in some])
+        for i in np.flatnonzero(widths[some] == width):
+            apart = np.abs(counts - counts[i]).sum(1)
+            # at most a ninth of the summed sizes at a similarity of 0.8
+            near = (100 + PERCENT) * apart <= (100 - PERCENT) * (sizes[some] + sizes[some[i]])
+            near[i] = False
+            found[some[near]] = True
+            found[some[i]] |= near.any()
+    return found
+
+
+def _possible(cells: pd.DataFrame) -> pd.DataFrame:
+    """Entities with a possible partner in one of several cells."""
+    cells = cells.sort_values("pivot", kind="stable")
+    sizes, buckets = cells["n_shingles"].to_numpy(), cells["buckets"].tolist()
+    ends = [*np.flatnonzero(np.diff(cells["pivot"].to_numpy())) + 1, len(cells)]
+    found = [_with_partner(sizes[a:b], buckets[a:b]) for a, b in zip([0, *ends], ends)]
+    return cells.loc[np.concatenate(found), ["entity"]].drop_duplicates()
 
 
 def _candidates(entities: DataFrame) -> DataFrame:
     """Entities that may have a link, by anchors and bucket counts."""
-    rows = entities.select("entity", F.explode("anchors").alias("anchor"))
-    pivots = rows.groupBy("anchor").agg(F.min("entity").alias("pivot"), F.count("*").alias("n")).filter("n > 1")
-    cells = rows.join(pivots, "anchor").select("pivot", "entity").distinct()
-    small = cells.groupBy("pivot").count().filter(F.col("count") <= CELL).select("pivot")
-    large = cells.join(small, "pivot", "left_anti").select("entity")
-    members = cells.join(small, "pivot", "left_semi").join(entities.select("entity", "n_shingles", "buckets"), "entity")
-    return members.groupBy("pivot").applyInPandas(_possible, "entity long").unionByName(large).distinct()
+    rows = entities.select("entity", "n_rare", F.posexplode("anchors").alias("place", "anchor"))
+    # frequent anchors can hold a large share of all rows: their pivots are aggregated first and joined
+    often = rows.filter("place >= n_rare").select("anchor", "entity")
+    lowest = often.groupBy("anchor").agg(F.min("entity").alias("pivot"))
+    before = Window.partitionBy("anchor").orderBy("entity").rowsBetween(Window.unboundedPreceding, 0)
+    rare = rows.filter("place < n_rare").select("entity", F.first("entity").over(before).alias("pivot"))
+    others = often.join(lowest, "anchor").select("entity", "pivot").unionByName(rare).filter("entity != pivot").distinct()
+    cells = others.unionByName(others.select(F.col("pivot").alias("entity"), "pivot").distinct())
+    path = scratch_path(entities.sparkSession, "jaccard-cells")
+    cells.write.parquet(path)
+    cells = entities.sparkSession.read.parquet(path)
+
+    large = cells.groupBy("pivot").count().filter(F.col("count") > CELL).select("pivot")
+    members = cells.join(large, "pivot", "left_anti").join(entities.select("entity", "n_shingles", "buckets"), "entity")
+    several = F.pmod(F.xxhash64("pivot"), F.lit(8 * int(entities.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    found = members.groupBy(several).applyInPandas(_possible, "entity long")
+    return found.unionByName(cells.join(large, "pivot", "left_semi").select("entity")).distinct()
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -136,35 +184,35 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _links(sets: DataFrame) -> DataFrame:
     """Links (a, b) that connect all entities that a path of links connects."""
-    grams = sets.select("entity", F.explode("shingles").alias("s"))
-    times = grams.groupBy("s").count().filter("count > 1")
-    ordered = grams.join(times, "s", "left").groupBy("entity").agg(
-        F.sort_array(F.collect_list(F.struct(F.coalesce("count", F.lit(1)).alias("times"), "s"))).alias("grams")
-    )
-    own = F.size(F.filter("grams", lambda g: g["times"] == 1)) / F.size("grams")
-    first = F.slice("grams", 1, prefix_length(F.size("grams")).cast("int"))
-    shared = F.filter(first, lambda g: g["times"] > 1)["s"]
+    grams = sets.select("entity", F.size("shingles").alias("n"), F.explode("shingles").alias("s"))
+    times = grams.groupBy("s").agg(F.count("*").cast("int").alias("times")).filter("times > 1")
+    shared = grams.join(times, "s").groupBy("entity", "n").agg(F.sort_array(F.collect_list(F.struct("times", "s"))).alias("grams"))
+    # n-grams of no other set come first in the order
+    own = F.col("n") - F.size("grams")
+    anchors = F.slice("grams", 1, F.greatest(F.lit(0), prefix_length(F.col("n")) - own).cast("int"))["s"]
     path = scratch_path(sets.sparkSession, "jaccard-regions")
-    ordered.select(F.struct(own.alias("own"), "entity").alias("rank"), "entity", F.size("grams").alias("n"), F.explode(shared).alias("s")).write.parquet(path)
+    rank = F.struct((own / F.col("n")).alias("own"), "entity").alias("rank")
+    placed = shared.select(rank, "entity", "n", anchors.alias("anchors")).select("*", F.posexplode("anchors").alias("i", "s"))
+    placed.select("rank", "entity", "n", "s", F.get("anchors", F.col("i") - 1).alias("before")).write.parquet(path)
     regions = sets.sparkSession.read.parquet(path)
 
     centres = regions.groupBy("s").agg(F.min("rank")["entity"].alias("a"), F.count("*").alias("size")).filter("size > 1")
     pairs = regions.join(centres, "s").select("a", F.col("entity").alias("b")).filter("a != b").distinct()
     links = _linked(pairs, sets).checkpoint()
 
-    # an entity outside the component of its region's centre is compared with all others of the region
+    # an entity outside the largest component of its region is compared with all others of the region
     component = connected_components(links)
     labels = regions.join(component, F.col("entity") == F.col("node"), "left").select(
-        "s", "entity", "n", F.coalesce("component", "entity").alias("label")
-    )
-    centre_label = centres.join(component, F.col("a") == F.col("node"), "left").select(
-        "s", F.coalesce("component", "a").alias("main")
+        "s", "entity", "n", "before", F.coalesce("component", "entity").alias("label")
     )
-    placed = labels.join(centre_label, "s")
-    strays = placed.filter("label != main").select("s", F.col("entity").alias("a"), F.col("n").alias("n_a"), F.col("label").alias("label_a"))
-    rest = placed.select("s", F.col("entity").alias("b"), F.col("n").alias("n_b"), F.col("label").alias("label_b"))
+    main = labels.groupBy("s", "label").count().groupBy("s").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
+    side = lambda rows, x: rows.select("s", *(F.col(c).alias(f"{c}_{x}") for c in ("entity", "n", "before", "label")))
+    strays = side(labels.join(main, "s").filter("label != main"), "a")
     alike = (F.col("label_a") != F.col("label_b")) & (100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b"))
-    others = strays.join(rest, "s").filter(alike).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    # two entities with the same anchor before this one have met there
+    new = F.coalesce(F.col("before_a") != F.col("before_b"), F.lit(True))
+    pair = [F.least("entity_a", "entity_b").alias("a"), F.greatest("entity_a", "entity_b").alias("b")]
+    others = strays.join(side(labels, "b"), "s").filter(alike & new).select(*pair).distinct()
     return links.unionByName(_linked(others, sets))
 
 
@@ -182,21 +230,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     checkpoint_dir(spark)
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     frequent = spark.sparkContext.broadcast(_frequent(docs))
-    profiles, entities = scratch_path(spark, "jaccard-profiles"), scratch_path(spark, "jaccard-entities")
-    docs.select("doc_id", _profile(F.col("text"), frequent).alias("p")).select("doc_id", "p.*").write.parquet(profiles)
-    rows = spark.read.parquet(profiles)
     # texts of frequent n-grams come first, so that they become pivots
     number = F.monotonically_increasing_id() + F.shiftleft((15 - F.col("common")).cast("long"), 58)
-    rows.filter("n_shingles > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("first_id"), *(F.first(c).alias(c) for c in ("n_shingles", "anchors", "common", "buckets"))
-    ).withColumn("entity", number).drop("common").write.parquet(entities)
-    known = spark.read.parquet(entities)
-
-    possible = known.join(_candidates(known), "entity", "left_semi").select("entity", "digest", "first_id").checkpoint()
-    texts = docs.join(possible, docs["doc_id"].eqNullSafe(possible["first_id"]), "left_semi")
-    sets = texts.select(_sets(F.col("text")).alias("x")).select("x.*").dropDuplicates(["digest"])
-    path = scratch_path(spark, "jaccard-sets")
-    sets.join(possible, "digest").select("entity", "shingles").write.parquet(path)
+    profile = docs.select("doc_id", _profile(F.col("text"), frequent).alias("p")).select("doc_id", "p.*")
+    profile.withColumn("row", number).write.parquet(path := scratch_path(spark, "jaccard-profiles"))
+    rows = spark.read.parquet(path)
+    known = rows.filter("n_shingles > 0").groupBy("digest").agg(
+        F.min("row").alias("entity"), F.min("doc_id").alias("first_id"),
+        *(F.first(c).alias(c) for c in ("n_shingles", "anchors", "n_rare", "buckets")),
+    )
+    possible = known.select("entity", "digest", "first_id").join(_candidates(known), "entity", "left_semi").checkpoint()
+    sets = _sets(docs.filter(_marked(possible))).join(possible, "digest").select("entity", "shingles")
+    sets.dropDuplicates(["entity"]).write.parquet(path := scratch_path(spark, "jaccard-sets"))
 
     component = connected_components(_links(spark.read.parquet(path)))
     named = component.join(known.select("entity", "digest", "first_id"), F.col("node") == F.col("entity"))

@@ -57,7 +57,7 @@ class WordBpe:
         names = {i: t for t, i in self.ids.items()} | {i: t for t, i in self.special.items()}
         self.names = [names.get(i, "") for i in range(max(names) + 1)]
         self.symbols = byte_symbols()
-        self.pieces = PieceCache(self._encode_piece)
+        self.pieces, self.known_words = PieceCache(self._encode_piece), PieceCache(self.encode_word)
 
     def encode_word(self, word: str) -> list[int]:
         """Token ids of one word of the normalised text."""
@@ -110,9 +110,9 @@ class WordBpe:
                 ids.append(self.special[part])
                 continue
             # a capital sigma becomes the same small letter anywhere in a word
-            normal = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for word in self.words.findall(normal):
-                ids += self.encode_word(word)
+            normal = part if part.isascii() else unicodedata.normalize("NFC", part).replace("Σ", "σ")
+            for word in self.words.findall(normal.lower()):
+                ids += self.known_words[word]
         return np.array(ids, "<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:

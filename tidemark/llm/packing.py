@@ -19,6 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,20 +38,24 @@ class ByteBpe:
 
     #: A single blank between two other characters always starts a new token.
     BLANK = re.compile(r"(?<=\S) (?=\S)")
+    #: How the vocabulary splits text before merging, as published with it.
+    WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
     def __init__(self, path: str):
         self.model = tokenizers.Tokenizer.from_file(path)
         self.model.no_truncation()
         self.model.no_padding()
         self.special = [t.content for t in self.model.get_added_tokens_decoder().values()]
-        self.after_blank = PieceCache(self._after_blank)
+        self.after_blank, self.words = PieceCache(self._after_blank), PieceCache(self._ids)
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.model.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _after_blank(self, piece: str) -> bytes | None:
         """None where the white space before the piece is more than one blank."""
-        return self._ids(" " + piece) if piece and not piece[0].isspace() else None
+        if not piece or piece[0].isspace():
+            return None
+        return b"".join(map(self.words.__getitem__, self.WORDS.findall(" " + piece)))
 
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit integers; null counts as empty."""

@@ -5,9 +5,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tidemark.operators.log import latest_per_key
 from tidemark.plans import log_views, maintenance, migrate, sync
 from tidemark.plans.params import max_id
-from tidemark.sources.tables import read_log, read_table
+from tidemark.sources.tables import LOG_SCHEMA, read_log, read_table
 from tidemark.plans import writers as wr
 from tidemark.sources import managed
 
@@ -110,3 +111,42 @@ def test_jobs_chain_through_published_tables(spark, sf001):
     accounts = wr.read_published(spark, root, "accounts")
     assert accounts.where(F.col("password_hash") == "").count() >= imported["new_users"]
     assert deleted["hwm"] == imported["manifest"]["hwm"]
+
+
+def test_no_job_loses_rows_or_lowers_the_mark(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="tidemark-chain-")
+    log = lambda: wr.current_table(spark, sf0001, root, "log")
+    snapshot = lambda m: {r["id"] for r in spark.read.parquet(m["tables"]["snapshot"]).select("id").collect()}
+    newest = lambda: {r["id"] for r in latest_per_key(log()).select("id").collect()}
+
+    marks = []
+    first = wr.run_sync_batch(spark, sf0001, root, "one")
+    saved = {r["id"] for r in spark.read.parquet(first["tables"]["appended/one"]).select("id").collect()}
+    assert saved and saved <= {r["id"] for r in log().select("id").collect()}
+    second = wr.run_sync_batch(spark, sf0001, root, "two")
+    later = spark.read.parquet(second["tables"]["appended/two"]).agg(F.min("id")).first()[0]
+    assert later > max(saved)
+    marks += [first["hwm"], second["hwm"]]
+
+    shot = wr.run_snapshot_upsert(spark, sf0001, root)
+    assert snapshot(shot) == newest()
+    marks += [shot["hwm"], wr.run_import(spark, sf0001, root)["manifest"]["hwm"]]
+    shot = wr.run_snapshot_upsert(spark, sf0001, root)
+    assert snapshot(shot) == newest()
+
+    wiped = wr.run_app_wipe(spark, sf0001, root, "gallery")
+    assert not [n for n in wiped["tables"] if n.startswith("appended/")]
+    assert spark.read.parquet(wiped["tables"]["snapshot"]).where("app = 'gallery'").count() == 0
+    again = wr.run_sync_batch(spark, sf0001, root, "one")
+    assert log().where("app = 'gallery'").count() == 0
+    deleted = wr.run_user_cascade_delete(spark, sf0001, root)
+    shot = wr.run_snapshot_upsert(spark, sf0001, root)
+    assert snapshot(shot) == snapshot(deleted) == newest()
+    marks += [wiped["hwm"], again["hwm"], deleted["hwm"], shot["hwm"]]
+    assert marks == sorted(marks)
+
+
+def test_long_app_names_can_be_stored(spark):
+    rows = [(1, "u", "a" * 300, "k", None, None), (2, "u", "b", "k", None, None)]
+    path = wr._write_log(spark.createDataFrame(rows, LOG_SCHEMA), _root())
+    assert {r["app"] for r in spark.read.parquet(path).select("app").collect()} == {"a" * 300, "b"}

@@ -23,8 +23,14 @@ REQUIRED = ["id", "user_id", "app", "key", "ts"]
 
 
 def app_part(app: Column) -> Column:
-    """Partition value of an app name (reversible, never empty)."""
-    return F.concat(F.lit("a"), F.lower(F.hex(F.encode(app, "UTF-8"))))
+    """Partition value of an app name: its bytes in hex, never empty.
+
+    Names whose hex form is too long for a folder name have their digest instead.
+    """
+    name = F.encode(app, "UTF-8")
+    return F.when(F.octet_length(name) <= 100, F.concat(F.lit("a"), F.lower(F.hex(name)))).otherwise(
+        F.concat(F.lit("s"), F.sha2(name, 256))
+    )
 
 
 def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -12,9 +12,10 @@ texts that share a rare n-gram:
    the symmetric difference.  Entities without a possible partner in their
    cell under it are done.
 4. The remaining entities are joined again, in the exact order of frequency
-   among themselves.  Each region first links to its most central entity, and
-   entities that this leaves in another component are compared with the rest
-   of their region.
+   among themselves.  Each region measures its entities' distances to its most
+   central one, the pivot.  Entities that its links leave in another component
+   are compared with those of their region whose distance to the pivot differs
+   by no more than a link spans: the triangle inequality rules out the others.
 """
 
 from __future__ import annotations
@@ -173,47 +174,66 @@ def _candidates(entities: DataFrame) -> DataFrame:
     return found.unionByName(cells.join(large, "pivot", "left_semi").select("entity")).distinct()
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
+def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the Jaccard distance of their sets and whether it makes a link."""
     side = lambda x: sets.select(F.col("entity").alias(x), F.col("shingles").alias(f"set_{x}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    total = F.size("set_a") + F.size("set_b") - common
-    return both.filter(100 * common >= PERCENT * total).select("a", "b")
+    common = F.size(F.array_intersect("set_a", "set_b")).alias("common")
+    total = (F.size("set_a") + F.size("set_b")).alias("total")
+    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", common, total)
+    total = F.col("total") - F.col("common")
+    return both.select("a", "b", (1 - F.col("common") / total).alias("distance"), (100 * F.col("common") >= PERCENT * total).alias("linked"))
 
 
-def _links(sets: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all entities that a path of links connects."""
+def _regions(sets: DataFrame) -> DataFrame:
+    """Each entity in the region of each of its anchors, in the exact order of frequency.
+
+    ``place`` counts the n-grams of the set before the anchor, ``before`` is
+    the anchor before it, and the least ``rank`` of a region is its pivot.
+    """
     grams = sets.select("entity", F.size("shingles").alias("n"), F.explode("shingles").alias("s"))
     times = grams.groupBy("s").agg(F.count("*").cast("int").alias("times")).filter("times > 1")
     shared = grams.join(times, "s").groupBy("entity", "n").agg(F.sort_array(F.collect_list(F.struct("times", "s"))).alias("grams"))
     # n-grams of no other set come first in the order
     own = F.col("n") - F.size("grams")
     anchors = F.slice("grams", 1, F.greatest(F.lit(0), prefix_length(F.col("n")) - own).cast("int"))["s"]
-    path = scratch_path(sets.sparkSession, "jaccard-regions")
     rank = F.struct((own / F.col("n")).alias("own"), "entity").alias("rank")
-    placed = shared.select(rank, "entity", "n", anchors.alias("anchors")).select("*", F.posexplode("anchors").alias("i", "s"))
-    placed.select("rank", "entity", "n", "s", F.get("anchors", F.col("i") - 1).alias("before")).write.parquet(path)
-    regions = sets.sparkSession.read.parquet(path)
+    placed = shared.select(rank, "entity", "n", own.alias("own"), anchors.alias("anchors")).select("*", F.posexplode("anchors").alias("i", "s"))
+    before = F.get("anchors", F.col("i") - 1).alias("before")
+    placed.select("rank", "entity", "n", "s", (F.col("own") + F.col("i")).alias("place"), before).write.parquet(
+        path := scratch_path(sets.sparkSession, "jaccard-regions")
+    )
+    return sets.sparkSession.read.parquet(path)
+
 
-    centres = regions.groupBy("s").agg(F.min("rank")["entity"].alias("a"), F.count("*").alias("size")).filter("size > 1")
-    pairs = regions.join(centres, "s").select("a", F.col("entity").alias("b")).filter("a != b").distinct()
-    links = _linked(pairs, sets).checkpoint()
+def _links(sets: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all entities that a path of links connects."""
+    regions = _regions(sets)
+    pivots = regions.groupBy("s").agg(F.min("rank")["entity"].alias("a"), F.count("*").alias("size")).filter("size > 1")
+    members = regions.drop("rank").join(pivots.drop("size"), "s")
+    measured = _measured(members.select("a", F.col("entity").alias("b")).filter("a != b").distinct(), sets).checkpoint()
+    links = measured.filter("linked").select("a", "b")
 
-    # an entity outside the largest component of its region is compared with all others of the region
+    # an entity outside the largest component of its region is compared with the others in its window
     component = connected_components(links)
-    labels = regions.join(component, F.col("entity") == F.col("node"), "left").select(
-        "s", "entity", "n", "before", F.coalesce("component", "entity").alias("label")
+    members = members.join(measured.select("a", F.col("b").alias("entity"), "distance"), ["a", "entity"], "left")
+    labels = members.join(component, F.col("entity") == F.col("node"), "left").select(
+        "s", "entity", "n", "place", "before",
+        F.coalesce("distance", F.lit(0.0)).alias("distance"), F.coalesce("component", "entity").alias("label"),
     )
     main = labels.groupBy("s", "label").count().groupBy("s").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
-    side = lambda rows, x: rows.select("s", *(F.col(c).alias(f"{c}_{x}") for c in ("entity", "n", "before", "label")))
+    side = lambda rows, x: rows.select("s", *(F.col(c).alias(f"{c}_{x}") for c in labels.columns if c != "s"))
     strays = side(labels.join(main, "s").filter("label != main"), "a")
-    alike = (F.col("label_a") != F.col("label_b")) & (100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b"))
+    # linked sets are about equally far from the pivot, by the triangle inequality
+    window = F.abs(F.col("distance_a") - F.col("distance_b")) <= 1 - PERCENT / 100 + 1e-9
+    # at the first anchor that two sets share, the rest of both must be able to hold what a link needs
+    rest = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    enough = (100 + PERCENT) * rest >= PERCENT * (F.col("n_a") + F.col("n_b"))
     # two entities with the same anchor before this one have met there
     new = F.coalesce(F.col("before_a") != F.col("before_b"), F.lit(True))
     pair = [F.least("entity_a", "entity_b").alias("a"), F.greatest("entity_a", "entity_b").alias("b")]
-    others = strays.join(side(labels, "b"), "s").filter(alike & new).select(*pair).distinct()
-    return links.unionByName(_linked(others, sets))
+    near = (F.col("label_a") != F.col("label_b")) & window & enough & new
+    others = strays.join(side(labels, "b"), "s").filter(near).select(*pair).distinct()
+    return links.unionByName(_measured(others, sets).filter("linked").select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from tidemark.functions.timeexpr import months_before
 from tidemark.operators import log as lo
 from tidemark.operators import migrate as mg
+from tidemark.operators import requests as rq
 from tidemark.operators import retention as rt
+from tidemark.operators import sync
 from tidemark.operators.ordered import neighbours, running_total
+from tidemark.operators.range_join import range_join
 from tidemark.plans.sync import prepare_batch
 from tidemark.sources.tables import (
     ACCOUNTS_SCHEMA,
@@ -257,3 +260,33 @@ def test_running_total_is_a_gapless_rank(spark, buckets):
     df = lo.distinct_log(log).select("id")
     got = {r["id"]: r["running"] for r in running_total(df, ["id"], start=10, buckets=buckets).collect()}
     assert got == {i: 10 + n + 1 for n, i in enumerate(ids)}
+
+
+@pytest.mark.parametrize("requests", [40, 80])
+def test_a_register_that_every_request_rewrites_gives_one_pair_per_answer(spark, monkeypatch, requests):
+    pairs = []
+
+    def counted(*args, **kwargs):
+        joined = range_join(*args, **kwargs)
+        pairs.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(sync, "range_join", counted)
+    body = '{"lastSyncedId": 0, "data": [{"key": "lastOpened", "data": %d}]}'
+    log = _log(spark, [(1, USER, "test", '"lastOpened"', "0", T0)])
+    answers = _answers(prepare_batch(spark, log, _requests(spark, [body % i for i in range(requests)]), hwm=1))
+    # the stored version meets every request, each new one only the request after it
+    assert pairs == [requests, requests - 1]
+    assert all([c["id"] for c in answers[i]["conflicted"]] == [i] for i in range(1, requests + 1))
+
+
+def test_small_requests_item_by_item(spark):
+    same_key = '{"lastSyncedId": 4, "data": [{"key": "a", "data": 1}, {"key": "b"}, {"key": "a", "data": [1, 2]}]}'
+    parsed = rq.requests_ingest(_requests(spark, [same_key, "{", '{"lastSyncedId": -1}']))
+    cursors = {r["req_seq"]: r["last_synced_id"] for r in parsed.collect()}
+    assert cursors[1] == 4 and cursors[3] == -1
+    items = rq.items_normalize(rq.accepted_requests(parsed))
+    assert sorted((r["req_seq"], r["key"], r["value"]) for r in items.collect() if r["value"]) == [
+        (1, '"a"', "1"), (1, '"a"', "[1,2]"),
+    ]
+    assert sorted(tuple(r) for r in rq.uploaded_keys(items).collect()) == [(1, '"a"'), (1, '"b"')]

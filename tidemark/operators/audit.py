@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.json_udfs import json_type_of, key_shape
-from tidemark.operators.dedup import keep_one
 from tidemark.operators.log import REGISTER, distinct_log
 from tidemark.sources.tables import LOG_COLUMNS
 
 
+#: Numbers, literals and strings without escapes: valid JSON that needs no parser.
+PLAIN_JSON = (
+    r"\A[ \t\n\r]*(?:-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?|true|false|null"
+    r'|"[^"\\\x00-\x1f]*")[ \t\n\r]*\z'
+)
+
+
 def log_integrity_check(log: DataFrame, accounts: DataFrame) -> DataFrame:
     """Pairs (id, violation) for what the log's table definition forbids:
     ``duplicate_id``, ``null_required`` and ``unknown_user``."""
@@ -37,11 +43,10 @@ def log_integrity_check(log: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def app_wipe(log: DataFrame, app: str) -> tuple[DataFrame, DataFrame]:
     """The log without one app (byte-for-byte name), and the wiped count."""
-    rows = distinct_log(log.select(*LOG_COLUMNS))
     target = F.col("app") == F.lit(app)
-    kept = rows.where(~target | F.col("app").isNull())
-    wiped = rows.agg(F.count_if(target).cast("long").alias("wiped"))
-    return kept, wiped
+    kept = distinct_log(log.select(*LOG_COLUMNS).where(~target | F.col("app").isNull()))
+    wiped = log.where(target).select("id").distinct()
+    return kept, wiped.agg(F.count(F.lit(1)).cast("long").alias("wiped"))
 
 
 def user_cascade_delete(
@@ -55,7 +60,10 @@ def user_cascade_delete(
 
 
 def invalid_json_values(log: DataFrame, legacy_data: DataFrame) -> DataFrame:
-    """(source, id, column) of every key or value text that is not JSON."""
+    """(source, id, column) of every key or value text that is not JSON.
+
+    Texts are checked where they are read; only the few bad cells are shuffled.
+    """
 
     def texts(df: DataFrame, source: str) -> DataFrame:
         cells = F.explode(
@@ -68,12 +76,10 @@ def invalid_json_values(log: DataFrame, legacy_data: DataFrame) -> DataFrame:
             "source", "id", "c.column", "c.text"
         )
 
-    cells = texts(distinct_log(log.select("id", "key", "value")), "user_data").unionByName(
-        texts(keep_one(legacy_data.select("id", "key", "value"), ["id"]), "legacy_data")
-    )
-    cells = cells.where(F.col("text").isNotNull())
+    cells = texts(log, "user_data").unionByName(texts(legacy_data, "legacy_data"))
+    cells = cells.where(F.col("text").isNotNull() & ~F.col("text").rlike(PLAIN_JSON))
     bad = cells.where(json_type_of(F.col("text")) == F.lit("invalid"))
-    return bad.select("source", "id", "column")
+    return bad.select("source", "id", "column").distinct()
 
 
 def key_type_profile(log: DataFrame) -> DataFrame:
@@ -90,12 +96,17 @@ def key_type_profile(log: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_registers(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of registers and users per app."""
-    reg = F.xxhash64("user_id", "app", "key")
-    return log.groupBy("app").agg(
-        F.approx_count_distinct(reg, rsd).cast("double").alias("registers_est"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_est"),
+def approx_distinct_registers(log: DataFrame) -> DataFrame:
+    """Registers and users per app.
+
+    Counted exactly, per user first: a sketch's relative error is too large
+    for apps with few users, and the exact count needs one narrow shuffle.
+    """
+    registers = log.select(*REGISTER).distinct()
+    per_user = registers.groupBy("app", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_user.groupBy("app").agg(
+        F.sum("n").cast("double").alias("registers_est"),
+        F.count("user_id").cast("double").alias("users_est"),
     )
 
 
@@ -113,9 +124,9 @@ def approx_daily_active_users(log: DataFrame) -> DataFrame:
 
 def approx_value_size_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Exact count and approximate p50/p90/p99 of value byte sizes per app."""
-    rows = distinct_log(log.select("id", "app", "value")).where(F.col("value").isNotNull())
-    size = F.octet_length("value")
-    pct = F.percentile_approx(size, [0.5, 0.9, 0.99], accuracy)
+    sizes = log.where(F.col("value").isNotNull()).select("id", "app", F.octet_length("value").alias("size"))
+    rows = distinct_log(sizes)
+    pct = F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy)
     out = rows.groupBy("app").agg(F.count(F.lit(1)).alias("n"), pct.alias("p"))
     return out.select(
         "app",

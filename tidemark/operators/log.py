@@ -141,12 +141,14 @@ def out_of_order_writes(log: DataFrame, chunk: int = DEFAULT_CHUNK_IDS) -> DataF
 def register_summary(log: DataFrame) -> DataFrame:
     """Per register: versions, newest version, time span and total bytes.
 
-    Works on distinct rows; every aggregate combines map-side.
+    Works on distinct rows; every aggregate combines map-side.  Values are
+    measured at the scan and never shuffled.
     """
-    rows = distinct_log(log.select(*LOG_COLUMNS)).withColumn("bytes", row_bytes())
+    cleared = F.col("value").isNull().alias("cleared")
+    rows = distinct_log(log.select("id", *REGISTER, "ts", row_bytes().alias("bytes"), cleared))
     return rows.groupBy(*REGISTER).agg(
         F.count(F.lit(1)).alias("versions"),
-        F.max(F.struct("id", "value", "ts", "bytes")).alias("newest"),
+        F.max(F.struct("id", "ts", "bytes", "cleared")).alias("newest"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.sum("bytes").alias("bytes"),
@@ -156,7 +158,7 @@ def register_summary(log: DataFrame) -> DataFrame:
 def deleted_registers(log: DataFrame) -> DataFrame:
     """Registers whose current value is null, with their version counts."""
     regs = register_summary(log)
-    return regs.where(F.col("newest.value").isNull()).select(
+    return regs.where(F.col("newest.cleared")).select(
         *REGISTER,
         F.col("newest.id").alias("id"),
         F.col("newest.ts").alias("ts"),
@@ -190,7 +192,7 @@ def scope_summary(log: DataFrame, accounts: DataFrame) -> DataFrame:
         F.max("newest.id").alias("max_id"),
         F.sum("versions").cast("long").alias("rows"),
         F.count(F.lit(1)).cast("long").alias("registers"),
-        F.count_if(F.col("newest.value").isNull()).cast("long").alias("cleared"),
+        F.count_if(F.col("newest.cleared")).cast("long").alias("cleared"),
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
     )
@@ -253,11 +255,11 @@ def top_rewritten_registers(log: DataFrame, k: int = 100) -> DataFrame:
 
 def daily_writes_per_app(log: DataFrame) -> DataFrame:
     """Writes, distinct writers and clears per app and UTC day of ``ts``."""
-    rows = distinct_log(log.select("id", "user_id", "app", "value", "ts"))
-    rows = rows.withColumn("day", F.to_date("ts"))
+    clear = F.col("value").isNull().alias("clear")
+    rows = distinct_log(log.select("id", "user_id", "app", F.to_date("ts").alias("day"), clear))
     per_user = rows.groupBy("app", "day", "user_id").agg(
         F.count(F.lit(1)).alias("writes"),
-        F.count_if(F.col("value").isNull()).alias("cleared"),
+        F.count_if(F.col("clear")).alias("cleared"),
     )
     return per_user.groupBy("app", "day").agg(
         F.sum("writes").cast("long").alias("writes"),
@@ -310,14 +312,15 @@ def repeated_import_rows(log: DataFrame) -> DataFrame:
 def register_lifetime(log: DataFrame) -> DataFrame:
     """Per register: first and last write time, versions, clears, and
     whether the register is currently cleared."""
-    rows = distinct_log(log.select(*LOG_COLUMNS))
+    clear = F.col("value").isNull().alias("clear")
+    rows = distinct_log(log.select("id", *REGISTER, "ts", clear))
     return rows.groupBy(*REGISTER).agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.count(F.lit(1)).cast("long").alias("versions"),
-        F.count_if(F.col("value").isNull()).cast("long").alias("clears"),
-        F.max(F.struct("id", F.col("value").isNull().alias("cleared"))).alias("__newest"),
+        F.count_if(F.col("clear")).cast("long").alias("clears"),
+        F.max(F.struct("id", "clear")).alias("__newest"),
     ).select(
         *REGISTER, "first_ts", "last_ts", "versions", "clears",
-        F.col("__newest.cleared").alias("cleared_now"),
+        F.col("__newest.clear").alias("cleared_now"),
     )

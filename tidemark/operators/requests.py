@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.ids import decode_user_b64
 from tidemark.functions.json_udfs import parse_body
 from tidemark.operators.dedup import keep_one
+from tidemark.session import prepare_session
 
 # The six request rules in the order they are checked: name, status, message.
 RULES = [
@@ -56,6 +57,8 @@ def requests_ingest(raw: DataFrame) -> DataFrame:
     ``parse_ok = false`` and an error text.  ``user_b64`` is kept for the
     validation rules.
     """
+    # the body parser runs in Python workers, which must be able to import it
+    prepare_session(raw.sparkSession)
     raw = keep_one(raw, ["req_seq"])
     parsed = raw.select(
         "req_seq",

@@ -231,5 +231,5 @@ def import_legacy_wipe(
     if hwm is None:
         hwm = max_id(log)
     rows, _ = imported_rows(spark, data_dir, app, hwm)
-    kept = distinct_log(log.select(*LOG_COLUMNS)).where(F.col("app") != F.lit(app))
+    kept = distinct_log(log.select(*LOG_COLUMNS).where(F.col("app") != F.lit(app)))
     return kept.unionByName(rows.select(*LOG_COLUMNS))

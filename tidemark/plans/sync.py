@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import requests as rq
 from tidemark.operators import sync as sy
-from tidemark.operators.log import SCOPE, distinct_log, newest_versions
+from tidemark.operators.log import REGISTER, SCOPE, distinct_log
 from tidemark.operators.ordered import group_running_sum, split_points
 from tidemark.plans.params import max_id
 from tidemark.session import checkpoint_dir
@@ -34,6 +34,14 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def number_requests(spark: SparkSession, raw_requests: DataFrame, hwm: int) -> DataFrame:
+    """Checked requests with the ids that their uploads take after ``hwm``."""
+    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    points = split_points(raw_requests.select("req_seq"), "req_seq", n)
+    # Numbering is deterministic and cheap to recompute from the checkpoint.
+    return sy.assign_visibility(materialise(check_requests(raw_requests)), hwm, points)
+
+
 def prepare_batch(
     spark: SparkSession,
     log: DataFrame,
@@ -49,18 +57,13 @@ def prepare_batch(
     """
     if hwm is None:
         hwm = max_id(log)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    points = split_points(raw_requests.select("req_seq"), "req_seq", n)
-    checked = materialise(check_requests(raw_requests))
-    # Numbering is deterministic and cheap to recompute from the checkpoint.
-    assigned = sy.assign_visibility(checked, hwm, points)
-    uploads = checked.where(F.col("rule").isNull()).agg(F.sum(F.size("items"))).first()[0]
-    next_hwm = hwm + int(uploads or 0)
+    assigned = number_requests(spark, raw_requests, hwm)
+    accepted = assigned.where(F.col("rule").isNull())
+    next_hwm = hwm + int(accepted.agg(F.sum(F.size("items"))).first()[0] or 0)
     new_rows = sy.log_append(assigned)
     # The versions are read twice (ids, then payloads): build them once.
-    accepted = assigned.where(F.col("rule").isNull())
     versions = materialise(sy.visible_versions(log, accepted, new_rows))
-    delta = sy.delta_rows(log, assigned, new_rows, max(next_hwm, 1), bits=bits, versions=versions)
+    delta = sy.delta_rows(assigned, versions, hwm, next_hwm, bits)
     if keep_delta:
         delta = materialise(delta)
     responses = sy.sync_responses(assigned, delta, new_rows)
@@ -102,7 +105,9 @@ def sync_response(spark: SparkSession, data_dir: str, hwm: int | None = None) ->
 
 def log_append(spark: SparkSession, data_dir: str, hwm: int | None = None) -> DataFrame:
     """The rows the batch appends to the log, with their new ids."""
-    return _batch(spark, data_dir, hwm).saved
+    if hwm is None:
+        hwm = max_id(read_log(spark, data_dir))
+    return sy.log_append(number_requests(spark, read_table(spark, data_dir, "sync_requests"), hwm))
 
 
 def sync_request_stats(spark: SparkSession, data_dir: str, hwm: int | None = None) -> DataFrame:
@@ -184,12 +189,14 @@ def cursor_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     mark, and each chunk holds at most its ids and as many distinct cursors.
     """
     log = read_log(spark, data_dir)
-    checked = check_requests(read_table(spark, data_dir, "sync_requests"))
+    # Three branches read the requests, and the body parser is Python: parse once.
+    checked = materialise(check_requests(read_table(spark, data_dir, "sync_requests")))
     accepted = checked.where(F.col("rule").isNull()).select(
         "req_seq", *SCOPE, F.col("last_synced_id").alias("cursor")
     )
-    rows = distinct_log(log.select("id", *SCOPE, "key"))
-    newest = newest_versions(log.select("id", *SCOPE, "key", "value", "ts"))
+    asked = accepted.select(*SCOPE).distinct()
+    rows = distinct_log(log.select("id", *REGISTER).join(asked, on=SCOPE, how="left_semi"))
+    newest = rows.groupBy(*REGISTER).agg(F.max("id").alias("id"))
     marks = (
         rows.select(*SCOPE, F.col("id").alias("pos"), F.lit(0).alias("kind"),
                     F.lit(1).alias("w_rows"), F.lit(0).alias("w_regs"),

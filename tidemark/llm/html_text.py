@@ -5,12 +5,17 @@ root.  Text length and punctuation are summed per path; both are smoothed
 with the paths that stand next to it in the page, fused into one weight, and
 the paths above a share of the page's heaviest path are content.  Headings
 and short blocks inside the element that holds the content belong to it.
+
+Elements named like menus, adverts or comments are left out, unless the
+page's main text lies in them: layouts often carry such names too.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,14 +25,16 @@ from pyspark.sql import functions as F
 #: Elements whose whole content is no text to read.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "object", "select", "button"}
 #: Elements that surround the article.
-AROUND = {"nav", "footer", "aside", "form", "dialog", "menu", "head"}
-#: Words in class, id or role that mark the same.
+AROUND = {"nav", "footer", "aside", "dialog", "menu", "head"}
+#: Words in class, id or role that mark the same, if the main text is elsewhere; so does a form.
 AROUND_WORDS = {
     "ad", "ads", "advert", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "consent", "cookie", "cookies", "disqus", "footer", "masthead", "menu", "modal", "nav", "navbar", "navigation",
     "newsletter", "notice", "popup", "promo", "promoted", "related", "replies", "respond", "share", "sharing", "sidebar",
     "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Those of them that mark what readers wrote, which can be longer than the article.
+REPLIES = {"comment", "comments", "disqus", "replies", "respond"}
 #: Elements without content.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements inside a line of text.
@@ -48,23 +55,56 @@ PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 THRESHOLD = 0.1
 
 
-def _surrounds(name: str, attributes: str, inside_article: bool) -> bool:
-    """Whether an element is part of the page around the article."""
-    if name in AROUND or name == "header" and not inside_article:
-        return True
+class Block(NamedTuple):
+    """A text with the names and the numbers of the elements around it, from the root."""
+
+    path: tuple[str, ...]
+    elements: tuple[int, ...]
+    text: str
+
+
+def _marks(name: str, attributes: str) -> frozenset[str]:
+    """Words that mark an element as part of the page around the article."""
+    if name == "form":
+        return frozenset({name})
     if not attributes or name in {"html", "body", "article", "main"}:
-        return False
+        return frozenset()
     words = {w for m in NAMES.finditer(attributes) for w in WORD.findall((m[1] or m[2] or m[3] or "").lower())}
-    return not words.isdisjoint(AROUND_WORDS)
+    return frozenset(words & AROUND_WORDS)
+
 
+def _without_surroundings(found: list[Block], marked: dict[int, tuple[int, str, frozenset[str]]]) -> list[Block]:
+    """The blocks outside ``marked`` elements, except for those that hold the page's main text.
 
-def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """(tag path, text) of each block outside menus, adverts and the like, in page order.
+    Blocks with the same innermost marked element or article form a part.  The
+    heaviest part is the main text; one in an article counts ten times, one
+    among replies a tenth.  ``marked`` has the parent, name and words of each
+    element; siblings alike in all three are parts of one text.
+    """
+    if not any(e in marked for block in found for e in block.elements):
+        return found
+    weights: dict[tuple[int, ...], float] = defaultdict(float)
+    for path, elements, text in found:
+        inner = max((i for i, e in enumerate(elements) if e in marked or path[i] in ("article", "main")), default=-1)
+        chain = elements[:inner + 1]
+        replies = sum(not REPLIES.isdisjoint(marked[e][2]) for e in chain if e in marked)
+        article = inner >= 0 and chain[-1] not in marked and not replies
+        # menus are long too, but have no sentences
+        weights[chain] += len(text) * (1 if PUNCTUATION.search(text) else 0.1) * 10.0 ** (article - replies)
+    shown = {marked[e] for e in max(weights, key=weights.__getitem__) if e in marked}
+    return [block for block in found if all(marked[e] in shown for e in block.elements if e in marked)]
+
+
+def blocks(page: str) -> list[Block]:
+    """Each block of text outside menus, adverts and the like, in page order.
 
     White space in a text is one blank; character references are decoded.
     """
-    out: list[tuple[tuple[str, ...], str]] = []
+    out: list[Block] = []
     path: list[str] = []
+    elements: list[int] = []
+    marked: dict[int, tuple[int, str, frozenset[str]]] = {}
+    opened = 0
     hidden = 0  # length of the path at which the surrounding part began, plus 1
     parts: list[str] = []
     at = 0
@@ -73,12 +113,12 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text and not hidden:
-            out.append((tuple(path), text))
+            out.append(Block(tuple(path), tuple(elements), text))
 
     def leave(depth: int) -> None:
         nonlocal hidden
         close_block()
-        del path[depth:]
+        del path[depth:], elements[depth:]
         if hidden > depth:
             hidden = 0
 
@@ -88,7 +128,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         if not tag:
             break
         at, name = tag.end(), (tag[2] or "").lower()
-        if not name or name in INLINE and not (name == "span" and tag[3] and not tag[1] and _surrounds(name, tag[3], False)):
+        if not name or name in INLINE and not (name == "span" and tag[3] and not tag[1] and _marks(name, tag[3])):
             continue
         if name in VOID:
             parts.append(" ")
@@ -105,11 +145,15 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                 leave(len(path) - 1)
             close_block()
             inside = "article" in path or "main" in path
+            opened += 1
+            if words := _marks(name, tag[3]):
+                marked[opened] = (elements[-1] if elements else 0, name, words)
             path.append(name)
-            if not hidden and _surrounds(name, tag[3], inside):
+            elements.append(opened)
+            if not hidden and (name in AROUND or name == "header" and not inside):
                 hidden = len(path)
     close_block()
-    return out
+    return _without_surroundings(out, marked)
 
 
 def main_text(page: str | None) -> str:
@@ -117,10 +161,10 @@ def main_text(page: str | None) -> str:
     found = blocks(page) if page else []
     if not found:
         return ""
-    order = list(dict.fromkeys(path for path, _ in found))
+    order = list(dict.fromkeys(block.path for block in found))
     place = {path: i for i, path in enumerate(order)}
     length, marks, count = (np.zeros(len(order)) for _ in range(3))
-    for path, text in found:
+    for path, _, text in found:
         length[place[path]] += len(text)
         marks[place[path]] += len(PUNCTUATION.findall(text))
         count[place[path]] += 1
@@ -132,7 +176,7 @@ def main_text(page: str | None) -> str:
     holders = [i for i, tag in enumerate(heaviest) if tag in ("article", "main")]
     holder = heaviest[:holders[-1] + 1] if holders else heaviest[:-1] if heaviest else ()
     chosen = set(content) | {p for p in order if holder and p[:len(holder)] == holder and (holders or p[-1] in HEADINGS)}
-    return " ".join(text for path, text in found if path in chosen)
+    return " ".join(block.text for block in found if block.path in chosen)
 
 
 def extract(page: Column) -> Column:

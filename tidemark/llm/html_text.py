@@ -44,6 +44,11 @@ INLINE = {
 }
 #: Elements that end an open paragraph of the same kind when they start.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: Elements that are a part of a text and never hold all of it.
+PARTS = {
+    "address", "blockquote", "caption", "dd", "details", "dl", "dt", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6",
+    "li", "ol", "p", "pre", "section", "span", "summary", "table", "tbody", "tfoot", "th", "thead", "tr", "ul",
+}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|<[a-zA-Z/!?][^<>]*\Z", re.S)
@@ -156,6 +161,16 @@ def blocks(page: str) -> list[Block]:
     return _without_surroundings(out, marked)
 
 
+def _holder(found: list[Block], heaviest: tuple[str, ...]) -> int | None:
+    """Number of the innermost element around all blocks of the heaviest path that can hold a whole text."""
+    rows = [block.elements for block in found if block.path == heaviest]
+    first, last = min(rows), max(rows)
+    depth = next((i for i, (a, b) in enumerate(zip(first, last)) if a != b), len(heaviest))
+    while depth and heaviest[depth - 1] in PARTS:
+        depth -= 1
+    return first[depth - 1] if depth else None
+
+
 def main_text(page: str | None) -> str:
     """The content blocks of a page, joined by one blank; empty if it has none."""
     found = blocks(page) if page else []
@@ -172,11 +187,15 @@ def main_text(page: str | None) -> str:
     weight = smooth(length) * (1 + smooth(marks / count))
     content = [path for path, w in zip(order, weight) if w >= THRESHOLD * weight.max()]
     heaviest = order[int(weight.argmax())]
-    # the element that holds the content: the article if there is one, else the parent of the heaviest path
+    # all blocks of the element that holds the content belong to it: the article if there is one
     holders = [i for i, tag in enumerate(heaviest) if tag in ("article", "main")]
-    holder = heaviest[:holders[-1] + 1] if holders else heaviest[:-1] if heaviest else ()
-    chosen = set(content) | {p for p in order if holder and p[:len(holder)] == holder and (holders or p[-1] in HEADINGS)}
-    return " ".join(block.text for block in found if block.path in chosen)
+    if holders:
+        holder = heaviest[:holders[-1] + 1]
+        chosen = set(content) | {p for p in order if p[:len(holder)] == holder}
+        return " ".join(block.text for block in found if block.path in chosen)
+    around, element = heaviest[:-1], _holder(found, heaviest)
+    chosen = set(content) | {p for p in order if around and p[:len(around)] == around and p[-1] in HEADINGS}
+    return " ".join(b.text for b in found if b.path in chosen or element is None or element in b.elements)
 
 
 def extract(page: Column) -> Column:

@@ -22,8 +22,10 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Elements whose whole content is no text to read.
-RAW = {"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "object", "select", "button"}
+#: Elements whose content is no text to read and has no tags: without an end tag they reach to the end of the page.
+RAW = {"script", "style", "textarea", "title", "iframe"}
+#: Elements whose content is no text to read, if they have an end tag.
+CLOSED = {"noscript", "template", "svg", "object", "select", "button"}
 #: Elements that surround the article.
 AROUND = {"nav", "footer", "aside", "dialog", "menu", "head"}
 #: Words in class, id or role that mark the same, if the main text is elsewhere; so does a form.
@@ -100,6 +102,20 @@ def _without_surroundings(found: list[Block], marked: dict[int, tuple[int, str,
     return [block for block in found if all(marked[e] in shown for e in block.elements if e in marked)]
 
 
+def _ends(page: str, name: str) -> dict[int, int]:
+    """Where each element of a name ends, by the place after its start tag; those without an end tag are left out."""
+    ends, starts = {}, []
+    for tag in re.finditer(rf"<(/?){name}(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>", page, re.I):
+        if not tag[1]:
+            if name in ("select", "button"):  # never inside each other
+                starts.clear()
+            if name != "svg" or not tag[0].endswith("/>"):
+                starts.append(tag.end())
+        elif starts:
+            ends[starts.pop()] = tag.end()
+    return ends
+
+
 def blocks(page: str) -> list[Block]:
     """Each block of text outside menus, adverts and the like, in page order.
 
@@ -109,6 +125,7 @@ def blocks(page: str) -> list[Block]:
     path: list[str] = []
     elements: list[int] = []
     marked: dict[int, tuple[int, str, frozenset[str]]] = {}
+    ends: dict[str, dict[int, int]] = {}
     opened = 0
     hidden = 0  # length of the path at which the surrounding part began, plus 1
     parts: list[str] = []
@@ -145,6 +162,10 @@ def blocks(page: str) -> list[Block]:
         elif name in RAW:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
+        elif name in CLOSED:
+            if name not in ends:
+                ends[name] = _ends(page, name)
+            at = ends[name].get(at, at)
         elif not tag[3].endswith("/"):
             if path and (path[-1] == "p" or path[-1] in CLOSES.get(name, ())):
                 leave(len(path) - 1)

@@ -68,6 +68,18 @@ def test_language_of_odd_texts(spark):
     assert texts.select(nothing.predict(F.col("text"))["lang_pred"]).first()[0] == "und"
 
 
+def test_documents_in_unknown_languages_are_dropped(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    docs = common.read(spark, folder, "documents").select("doc_id", "text", "lang")
+    russian = "В начале было слово, и мы пришли домой вечером и читали книги. " * 5
+    odd = spark.createDataFrame([(-1, russian, None), (-2, "123 !?", None), (-3, None, "en")], docs.schema)
+    kept = jobs.keep_known_languages(spark, docs.unionByName(odd), folder)
+    assert kept.filter("doc_id < 0").count() == 0
+    assert kept.count() >= 0.995 * docs.count()
+    unlabelled = odd.withColumn("lang", F.lit(None).cast("string"))
+    assert [r["doc_id"] for r in jobs.keep_known_languages(spark, unlabelled, folder).collect()] == [-1]
+
+
 def test_additive_model_learns_an_interaction():
     rng = np.random.default_rng(5)
     x = rng.random((4000, 3))

@@ -115,10 +115,10 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose text is in a language that could be told."""
+    """Documents whose text is in a language of the corpus; all with letters if none has a language to learn from."""
     prepare(spark)
-    model = language_id.learn(docs.filter(~held_out(F.col("doc_id"))))
-    return docs.filter(model.predict(F.col("text"))["lang_pred"] != language_id.UNKNOWN)
+    model = language_id.learn(docs.filter(~held_out(F.col("doc_id"))), find_least=True)
+    return docs.filter(model.knows(F.col("text")))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ DIMENSIONS = 1024
 #: Letter classes: the blank between words, a to z, and 13 shared by all other letters.
 CLASSES = 40
 UNKNOWN = "und"
+#: Share of the learned documents that may score less than the least score of a known language.
+LOWEST = 0.001
 
 
 @lru_cache(maxsize=1)
@@ -61,10 +63,11 @@ def document_vector(text: str | None) -> np.ndarray | None:
 
 @dataclass(frozen=True)
 class Prototypes:
-    """A unit vector for each language."""
+    """A unit vector for each language, and the least score of a text in one of them."""
 
     languages: list[str]
     vectors: np.ndarray
+    least: float = 0.0
 
     def predict(self, text: Column) -> Column:
         """Struct of ``lang_pred`` and ``score``, the cosine, 0 if negative.
@@ -89,14 +92,47 @@ class Prototypes:
 
         return run(text.cast("string"))
 
+    def knows(self, text: Column) -> Column:
+        """Whether a text has letters and scores at least ``least``; letters are enough if nothing was learned."""
+        vectors, least = self.vectors, self.least
 
-def learn(docs: DataFrame, docs_per_language: int = 2000, max_languages: int = 1000) -> Prototypes:
+        @F.pandas_udf("boolean")
+        def run(texts: pd.Series) -> pd.Series:
+            found = (document_vector(text) for text in texts)
+            return pd.Series([v is not None and (not len(vectors) or float((vectors @ v).max()) >= least) for v in found], dtype=bool)
+
+        return run(text.cast("string"))
+
+
+def _least_score(rows: DataFrame, sums: dict[str, np.ndarray]) -> float:
+    """Score that all but a share of ``LOWEST`` of the learned documents reach.
+
+    Each document is compared with the others of its language.  Too few
+    documents to tell such a share lower the score in proportion.
+    """
+
+    def score(batches):
+        for batch in batches:
+            out = []
+            for lang, text in zip(batch["lang"], batch["text"]):
+                if (vector := document_vector(text)) is not None:
+                    others = sums[lang] - vector
+                    out.append(float(others @ vector) / max(float(np.linalg.norm(others)), 1e-3))
+            yield pd.DataFrame({"score": out}, dtype="float64")
+
+    low = rows.mapInPandas(score, "score double").agg(F.count("*").alias("n"), F.percentile_approx("score", LOWEST, 100_000).alias("score"))
+    found = low.first()
+    return max(0.0, found["score"] or 0.0) * min(1.0, found["n"] * LOWEST)
+
+
+def learn(docs: DataFrame, docs_per_language: int = 2000, max_languages: int = 1000, find_least: bool = False) -> Prototypes:
     """Prototypes from a sample of the rows of ``docs`` with a ``lang`` and a ``text``.
 
     The sample holds about ``docs_per_language`` rows of each of the
     ``max_languages`` most frequent languages, chosen by a hash of the text.
     Bundles are summed where the rows are; one vector per language and task
-    reaches the driver, from at most 8 tasks.
+    reaches the driver, from at most 8 tasks.  ``find_least`` reads the sample
+    once more for the least score of a text in a known language.
     """
     known = docs.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text")).dropna()
     sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
@@ -120,4 +156,5 @@ def learn(docs: DataFrame, docs_per_language: int = 2000, max_languages: int = 1
         sums[row["lang"]] = sums.get(row["lang"], 0) + np.array(row["vector"])
     languages = sorted(sums)
     vectors = [sums[x] / max(float(np.linalg.norm(sums[x])), 1e-9) for x in languages]
-    return Prototypes(languages, np.array(vectors, "f4").reshape(-1, DIMENSIONS))
+    least = _least_score(known.filter(chosen), sums) if find_least and sums else 0.0
+    return Prototypes(languages, np.array(vectors, "f4").reshape(-1, DIMENSIONS), least)

@@ -41,6 +41,14 @@ def test_rules_drop_outliers_only(spark):
     assert quality_rules.apply_rules(rule_rows(spark).limit(0)).count() == 0
 
 
+def test_rules_drop_outliers_in_rare_languages(spark):
+    rows = rule_rows(spark)
+    bad = rows.filter("doc_id = 1000").withColumn("doc_id", F.lit(2000).cast("long")).withColumn("lang", F.lit("fi"))
+    good = rows.filter("doc_id = 7").withColumn("doc_id", F.lit(2001).cast("long")).withColumn("lang", F.lit("pl"))
+    kept = {r["doc_id"]: r["kept"] for r in quality_rules.apply_rules(rows.unionByName(bad).unionByName(good)).collect()}
+    assert not kept[2000] and kept[2001]
+
+
 def test_rules_on_labelled_documents(spark):
     folder = os.path.join(data_root(), "sf0.1")
     rows = jobs.filter_by_rules(spark, folder).join(common.read(spark, folder, "labels"), "doc_id").filter("not base_failed")

@@ -23,7 +23,7 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 #: Ratio of a count to the words, and the least distance from the middle half that is out of range.
 RULES = {"n_symbols": 0.25, "n_repeat_words": 0.3, "word_chars": 1.5}
 
-#: Groups with fewer documents take the thresholds of their language.
+#: Groups with fewer documents take the thresholds of their language, languages with fewer those of all documents.
 LEAST_DOCS = 200
 
 
@@ -66,12 +66,14 @@ def thresholds(stats: DataFrame) -> DataFrame:
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(ratio(c)).alias(c) for c in RULES)
     )
     languages = groups.groupBy(F.col("lang").alias("of_lang")).agg(
-        *(F.kll_merge_agg_double(c).alias(f"lang_{c}") for c in RULES)
+        F.sum("n").alias("lang_n"), *(F.kll_merge_agg_double(c).alias(f"lang_{c}") for c in RULES)
     )
-    both = groups.join(languages, F.col("lang").eqNullSafe(F.col("of_lang")))
+    everything = stats.agg(*(F.kll_sketch_agg_double(ratio(c)).alias(f"all_{c}") for c in RULES))
+    both = groups.join(languages, F.col("lang").eqNullSafe(F.col("of_lang"))).crossJoin(F.broadcast(everything))
     out = [F.col("lang").alias("of_lang"), F.col("source").alias("of_source")]
     for c, least in RULES.items():
-        sketch = F.when(F.col("n") >= LEAST_DOCS, F.col(c)).otherwise(F.col(f"lang_{c}"))
+        sketch = F.when(F.col("n") >= LEAST_DOCS, F.col(c)).when(F.col("lang_n") >= LEAST_DOCS, F.col(f"lang_{c}"))
+        sketch = sketch.otherwise(F.col(f"all_{c}"))
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
         reach = F.greatest(3 * (high - low), F.lit(least))
         out += [(low - reach).alias(f"low_{c}"), (high + reach).alias(f"high_{c}")]

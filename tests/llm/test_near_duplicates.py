@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tidemark.llm import common, jaccard_join
+from tidemark.llm import common, jaccard_join, jobs
 from tidemark.llm.components import connected_components
 
 
@@ -59,6 +59,18 @@ def test_large_cells_give_the_same_groups(spark, monkeypatch):
     assert groups(spark, rows) == all_pairs(rows)
 
 
+def test_one_document_of_each_group_stays(spark):
+    # made up for the test
+    text = lambda name, n=60: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(1, text("a")), (1, text("a")), (2, text("a") + " more"), (3, text("b")), (3, text("a")), (None, text("c")), (None, text("c"))]
+    rows += [(None, text("b")), (4, text("d")), (4, text("e")), (5, text("e")), (6, None), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("key", F.lit("clash"))
+    kept = jobs.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    want = [(1, text("a")), (3, text("b")), (None, text("c")), (4, text("d")), (4, text("e")), (6, None), (6, None)]
+    assert sorted(str((r["doc_id"], r["text"])) for r in kept.collect()) == sorted(map(str, want))
+
+
 def test_no_documents(spark):
     assert groups(spark, []) == []
 

@@ -236,6 +236,23 @@ def _links(sets: DataFrame) -> DataFrame:
     return links.unionByName(_measured(others, sets).filter("linked").select("a", "b"))
 
 
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of each component the one with the smallest doc_id.
+
+    Rows are told apart by their own number, not by doc_id, which may repeat or
+    be null; null ids come last.  Rows without n-grams all stay.
+    """
+    # stored, because a row has the same number each time only when it is read back
+    numbered = docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("key"))
+    numbered.write.parquet(path := scratch_path(docs.sparkSession, "jaccard-documents"))
+    rows = docs.sparkSession.read.parquet(path)
+    found = _grouped(rows.select("doc.doc_id", "doc.text", "key")).filter("component is not null")
+    found = found.select("key", "doc_id", "component").checkpoint()
+    first = found.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("key"))
+    others = found.join(first, "key", "left_anti").select("key")
+    return rows.join(others, "key", "left_anti").select("doc.*")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Rows of (doc_id, n_shingles, component_id), one for each row of ``docs``.
 
@@ -246,13 +263,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Rows with a null doc_id take part, and name a component only if all of its
     ids are null.  Equal n-grams are recognised by 64-bit hashes.
     """
+    return _grouped(docs.select("doc_id", "text", F.lit(None).alias("key"))).select("doc_id", "n_shingles", "component_id")
+
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """Rows of (key, doc_id, n_shingles, component_id, component), one for each row of ``docs``.
+
+    ``component`` is a number of the component, null for rows without n-grams.
+    """
     spark = docs.sparkSession
     checkpoint_dir(spark)
-    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.col("key").cast("long").alias("key"))
     frequent = spark.sparkContext.broadcast(_frequent(docs))
     # texts of frequent n-grams come first, so that they become pivots
     number = F.monotonically_increasing_id() + F.shiftleft((15 - F.col("common")).cast("long"), 58)
-    profile = docs.select("doc_id", _profile(F.col("text"), frequent).alias("p")).select("doc_id", "p.*")
+    profile = docs.select("key", "doc_id", _profile(F.col("text"), frequent).alias("p")).select("key", "doc_id", "p.*")
     profile.withColumn("row", number).write.parquet(path := scratch_path(spark, "jaccard-profiles"))
     rows = spark.read.parquet(path)
     known = rows.filter("n_shingles > 0").groupBy("digest").agg(
@@ -266,8 +291,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     component = connected_components(_links(spark.read.parquet(path)))
     named = component.join(known.select("entity", "digest", "first_id"), F.col("node") == F.col("entity"))
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    grouped = named.join(names, "component").select(F.col("digest").alias("of"), "component_id")
-    alone = known.join(grouped, F.col("digest") == F.col("of"), "left_anti").select(F.col("digest").alias("of"), F.col("first_id").alias("component_id"))
+    grouped = named.join(names, "component").select(F.col("digest").alias("of"), "component_id", "component")
+    alone = known.join(grouped, F.col("digest") == F.col("of"), "left_anti").select(
+        F.col("digest").alias("of"), F.col("first_id").alias("component_id"), F.col("entity").alias("component")
+    )
     result = rows.join(grouped.unionByName(alone), (F.col("n_shingles") > 0) & (F.col("digest") == F.col("of")), "left")
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    return result.select("doc_id", "n_shingles", own.alias("component_id"))
+    return result.select("key", "doc_id", "n_shingles", own.alias("component_id"), "component")

@@ -135,9 +135,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest doc_id."""
     prepare(spark)
-    groups = jaccard_join.near_duplicates(docs)
-    others = groups.filter(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return jaccard_join.one_of_each(docs)
 
 
 def pack_remaining(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -68,9 +68,10 @@ def test_language_of_odd_texts(spark):
     rows = [("en", "the thing is that"), ("de", "der die das und"), (None, "unused"), ("xx", None)]
     model = language_id.learn(spark.createDataFrame(rows, "lang string, text string"))
     assert model.languages == ["de", "en"]
-    texts = spark.createDataFrame([(None,), ("",), ("123 !?",), ("that thing",), ("日本語",), ("x" * 100_000,)], "text string")
+    texts = spark.createDataFrame([(None,), ("",), ("123 !?",), ("that thing",), ("日本語",), ("x" * 100_000,), ("😀 🎉🎉",), ("𐐀𐐁 😀",)], "text string")
     got = texts.select(model.predict(F.col("text")).alias("p")).select("p.*").collect()
     assert [r["lang_pred"] for r in got[:4]] == ["und", "und", "und", "en"]
+    assert got[6]["lang_pred"] == "und" and got[7]["lang_pred"] != "und"
     assert all(0 <= r["score"] <= 1 for r in got)
     nothing = language_id.learn(texts.limit(0).withColumn("lang", F.lit("en")))
     assert texts.select(nothing.predict(F.col("text"))["lang_pred"]).first()[0] == "und"

@@ -48,7 +48,12 @@ def triple_vectors() -> np.ndarray:
 def document_vector(text: str | None) -> np.ndarray | None:
     """Unit vector of a text, or None if it has no letter."""
     codes = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), "<u4")
-    letters = letter_classes()[np.where(codes < 0x10000, codes, 0x4E00)].astype("i4")
+    if (high := codes >= 0x10000).any():
+        # letters above the table share a class, all else is like a blank
+        distinct, place = np.unique(codes[high], return_inverse=True)
+        codes = codes.copy()
+        codes[high] = np.array([0x4E00 if chr(c).isalpha() else 0x20 for c in distinct], "u4")[place]
+    letters = letter_classes()[codes].astype("i4")
     if not letters.any():
         return None
     # one blank for each stretch of other characters

@@ -17,10 +17,13 @@ from tidemark.llm import (
     jaccard_join,
     language_id,
     packing,
+    periodic_runs,
     quality_model,
     quality_rules,
+    secret_scan,
     token_counts,
     topk_search,
+    whitening,
 )
 from tidemark.llm.common import held_out, prepare, read, tokenizer_file
 from tidemark.session import checkpoint_dir, scratch_path
@@ -114,6 +117,39 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
 
 
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in each document: how many each pattern finds, and where all findings lie."""
+    base = secret_scan.pattern_spans(F.col("text").cast("string"))
+    found = read(spark, data_dir, "documents").select("doc_id", "text", base.alias("base"))
+    more = secret_scan.random_spans(F.col("text").cast("string"), F.col("base"))
+    found = found.select("doc_id", "base", F.sort_array(F.concat("base", more)).alias("all"))
+    number = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *(number(p.kind) for p in secret_scan.PATTERNS),
+        F.sha2(secret_scan.spans_text(F.col("base")), 256).alias("base_sha256"),
+        secret_scan.spans_text(F.col("all")).alias("spans"),
+    )
+
+
+def find_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in each document, and checksums of all runs and of the text without the repeats."""
+    prepare(docs.sparkSession)
+    found = docs.select("doc_id", periodic_runs.periodic_runs(F.col("text").cast("string")).alias("r")).select("doc_id", "r.*")
+    line = lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 strongest whitened components of each embedding in steps of 1/64."""
+    steps = F.transform(topk_search.quantise(F.col("embedding"), 64), lambda x: F.try_add(x, F.lit(1_000_000)))
+    return whitening.whiten(read(spark, data_dir, "embeddings").select("vec_id", steps.alias("vector")))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose text is in a language of the corpus; all with letters if none has a language to learn from."""
     prepare(spark)

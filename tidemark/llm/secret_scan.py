@@ -19,7 +19,11 @@ from pyspark.sql import functions as F
 
 
 class Pattern(NamedTuple):
-    """Matches of ``regex`` whose ``group`` has at least ``least`` characters."""
+    """Matches of ``regex`` whose ``group`` has at least ``least`` characters.
+
+    A length that the expression itself can state without letting in other
+    matches belongs there, so that ordinary words make none.
+    """
 
     kind: str
     regex: str
@@ -42,8 +46,8 @@ PATTERNS = (
         2,
         6,
     ),
-    Pattern("access", "AKIA[A-Z0-9]+", 0, 20),
-    Pattern("hex", "[0-9a-f]+", 0, 24),
+    Pattern("access", "AKIA[A-Z0-9]{16,}", 0, 20),
+    Pattern("hex", "[0-9a-f]{24,}", 0, 24),
 )
 
 #: Characters in a window.  Twenty random ones have about 3.5 bits if hexadecimal and 4.2 in base 64.
@@ -60,6 +64,9 @@ ALLOWED = (
 )
 
 SPAN = "array<struct<start: int, end: int>>"
+MATCH = "struct<start: int, end: int, size: int, text: string>"
+#: Matches are gathered in blocks, because adding to an array copies it.
+BLOCK = 256
 
 
 def _matches(text: Column, regex: str, group: int = 0) -> Column:
@@ -67,18 +74,20 @@ def _matches(text: Column, regex: str, group: int = 0) -> Column:
     find = lambda g: F.regexp_extract_all(text, F.lit(regex), F.lit(g))
     # the text between the matches tells where they are
     parts = F.arrays_zip(F.transform(F.split(text, regex, -1), F.length), find(0), F.transform(find(group), F.length))
-    kind = "array<struct<start: int, end: int, size: int, text: string>>"
-
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + part["0"]
         end = start + F.length(part["1"])
-        match = F.struct(start.alias("start"), end.alias("end"), part["2"].alias("size"), part["1"].alias("text"))
+        one = F.array(F.struct(start.alias("start"), end.alias("end"), part["2"].alias("size"), part["1"].alias("text")))
+        full = F.size(state["block"]) == BLOCK
         # the last part has no match behind it
-        found = F.when(end.isNull(), state["found"]).otherwise(F.concat(state["found"], F.array(match)))
-        return F.struct(end.alias("at"), found.alias("found"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("found"))
-    return F.when(text.rlike(regex), F.aggregate(parts, start, add, lambda s: s["found"])).otherwise(F.array().cast(kind))
+        block = F.when(end.isNull(), state["block"]).when(full, one).otherwise(F.concat(state["block"], one))
+        done = F.when(full & end.isNotNull(), F.concat(state["done"], F.array(state["block"]))).otherwise(state["done"])
+        return F.struct(end.alias("at"), block.alias("block"), done.alias("done"))
+
+    none = F.array().cast(f"array<{MATCH}>")
+    start = F.struct(F.lit(0).alias("at"), none.alias("block"), F.array().cast(f"array<array<{MATCH}>>").alias("done"))
+    found = F.aggregate(parts, start, add, lambda s: F.flatten(F.concat(s["done"], F.array(s["block"]))))
+    return F.when(text.rlike(regex), found).otherwise(none)
 
 
 def _random_stretches(string: Column, bits: float) -> Column:

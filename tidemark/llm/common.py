@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import prepare_session
+from tidemark.session import prepare_session, scratch_path
 from tidemark.sources.tables import table_path
 
 #: Most bytes and rows per Arrow batch: documents can be long, and a task holds a batch in memory.
@@ -28,6 +28,13 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """The table written to the shared folder and read back: its plan ends here, and lost executors cost no more."""
+    path = scratch_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of the documents that no model may learn from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))

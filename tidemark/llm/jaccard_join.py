@@ -28,8 +28,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.common import stored
 from tidemark.llm.components import connected_components
-from tidemark.session import checkpoint_dir, scratch_path
 
 WORDS = 5
 #: Least similarity of linked sets in hundredths.
@@ -37,7 +37,8 @@ PERCENT = 80
 #: One document in so many is read to find frequent n-grams; they only change the order of anchors.
 SAMPLE = 16
 MAX_FREQUENT = 500_000
-MARKS = 1 << 22
+#: Most bits of the table of wanted documents, 32 MB.
+MARKS = 1 << 28
 #: Larger cells keep all their entities in step 3.
 CELL = 2000
 
@@ -97,18 +98,23 @@ def _sets(docs: DataFrame) -> DataFrame:
 def _marked(ids: DataFrame) -> Column:
     """Condition on doc_id that holds for all ``ids`` and for few others.
 
-    A table of ``MARKS`` bits holds the hashes of the ids, so its size does not
-    grow with them; it only spares moving texts that are not needed.
+    A table of bits, 16 for each id and at most ``MARKS``, holds the hashes of
+    the ids.  Spark sets the bits; the table only spares moving texts that are
+    not needed.
     """
-    number = lambda c: F.pmod(F.xxhash64(c), F.lit(MARKS)).cast("int")
-    table = np.zeros(MARKS, bool)
-    table[ids.select(number(F.col("first_id")).alias("m")).distinct().toPandas()["m"].to_numpy("i8")] = True
-    bits = ids.sparkSession.sparkContext.broadcast(np.packbits(table))
+    bits = min(MARKS, 1 << max(15, (16 * ids.count()).bit_length()))
+    number = lambda c: F.pmod(F.xxhash64(c), F.lit(bits)) + 1
+    mark = number(F.col("first_id"))
+    blocks = ids.groupBy(F.bitmap_bucket_number(mark).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("bits"))
+    table = np.zeros((bits >> 15, 4096), "u1")
+    for block, part in blocks.toPandas().itertuples(index=False):
+        table[block - 1] = np.frombuffer(part, "u1")
+    shared = ids.sparkSession.sparkContext.broadcast(table.ravel())
 
     @F.pandas_udf("boolean")
     def marked(numbers: pd.Series) -> pd.Series:
-        n = numbers.to_numpy()
-        return pd.Series((bits.value[n >> 3] >> (7 - (n & 7)) & 1).astype(bool))
+        n = numbers.to_numpy() - 1
+        return pd.Series((shared.value[n >> 3] >> (n & 7) & 1).astype(bool))
 
     return marked(number(F.col("doc_id")))
 
@@ -163,9 +169,7 @@ def _candidates(entities: DataFrame) -> DataFrame:
     rare = rows.filter("place < n_rare").select("entity", F.first("entity").over(before).alias("pivot"))
     others = often.join(lowest, "anchor").select("entity", "pivot").unionByName(rare).filter("entity != pivot").distinct()
     cells = others.unionByName(others.select(F.col("pivot").alias("entity"), "pivot").distinct())
-    path = scratch_path(entities.sparkSession, "jaccard-cells")
-    cells.write.parquet(path)
-    cells = entities.sparkSession.read.parquet(path)
+    cells = stored(cells, "jaccard-cells")
 
     large = cells.groupBy("pivot").count().filter(F.col("count") > CELL).select("pivot")
     members = cells.join(large, "pivot", "left_anti").join(entities.select("entity", "n_shingles", "buckets"), "entity")
@@ -199,10 +203,7 @@ def _regions(sets: DataFrame) -> DataFrame:
     rank = F.struct((own / F.col("n")).alias("own"), "entity").alias("rank")
     placed = shared.select(rank, "entity", "n", own.alias("own"), anchors.alias("anchors")).select("*", F.posexplode("anchors").alias("i", "s"))
     before = F.get("anchors", F.col("i") - 1).alias("before")
-    placed.select("rank", "entity", "n", "s", (F.col("own") + F.col("i")).alias("place"), before).write.parquet(
-        path := scratch_path(sets.sparkSession, "jaccard-regions")
-    )
-    return sets.sparkSession.read.parquet(path)
+    return stored(placed.select("rank", "entity", "n", "s", (F.col("own") + F.col("i")).alias("place"), before), "jaccard-regions")
 
 
 def _links(sets: DataFrame) -> DataFrame:
@@ -210,7 +211,7 @@ def _links(sets: DataFrame) -> DataFrame:
     regions = _regions(sets)
     pivots = regions.groupBy("s").agg(F.min("rank")["entity"].alias("a"), F.count("*").alias("size")).filter("size > 1")
     members = regions.drop("rank").join(pivots.drop("size"), "s")
-    measured = _measured(members.select("a", F.col("entity").alias("b")).filter("a != b").distinct(), sets).checkpoint()
+    measured = stored(_measured(members.select("a", F.col("entity").alias("b")).filter("a != b").distinct(), sets), "jaccard-distances")
     links = measured.filter("linked").select("a", "b")
 
     # an entity outside the largest component of its region is compared with the others in its window
@@ -244,10 +245,9 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     """
     # stored, because a row has the same number each time only when it is read back
     numbered = docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("key"))
-    numbered.write.parquet(path := scratch_path(docs.sparkSession, "jaccard-documents"))
-    rows = docs.sparkSession.read.parquet(path)
+    rows = stored(numbered, "jaccard-documents")
     found = _grouped(rows.select("doc.doc_id", "doc.text", "key")).filter("component is not null")
-    found = found.select("key", "doc_id", "component").checkpoint()
+    found = stored(found.select("key", "doc_id", "component"), "jaccard-groups")
     first = found.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("key"))
     others = found.join(first, "key", "left_anti").select("key")
     return rows.join(others, "key", "left_anti").select("doc.*")
@@ -272,23 +272,20 @@ def _grouped(docs: DataFrame) -> DataFrame:
     ``component`` is a number of the component, null for rows without n-grams.
     """
     spark = docs.sparkSession
-    checkpoint_dir(spark)
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.col("key").cast("long").alias("key"))
     frequent = spark.sparkContext.broadcast(_frequent(docs))
     # texts of frequent n-grams come first, so that they become pivots
     number = F.monotonically_increasing_id() + F.shiftleft((15 - F.col("common")).cast("long"), 58)
     profile = docs.select("key", "doc_id", _profile(F.col("text"), frequent).alias("p")).select("key", "doc_id", "p.*")
-    profile.withColumn("row", number).write.parquet(path := scratch_path(spark, "jaccard-profiles"))
-    rows = spark.read.parquet(path)
+    rows = stored(profile.withColumn("row", number), "jaccard-profiles")
     known = rows.filter("n_shingles > 0").groupBy("digest").agg(
         F.min("row").alias("entity"), F.min("doc_id").alias("first_id"),
         *(F.first(c).alias(c) for c in ("n_shingles", "anchors", "n_rare", "buckets")),
     )
-    possible = known.select("entity", "digest", "first_id").join(_candidates(known), "entity", "left_semi").checkpoint()
+    possible = known.select("entity", "digest", "first_id").join(_candidates(known), "entity", "left_semi")
+    possible = stored(possible, "jaccard-candidates")
     sets = _sets(docs.filter(_marked(possible))).join(possible, "digest").select("entity", "shingles")
-    sets.dropDuplicates(["entity"]).write.parquet(path := scratch_path(spark, "jaccard-sets"))
-
-    component = connected_components(_links(spark.read.parquet(path)))
+    component = connected_components(_links(stored(sets.dropDuplicates(["entity"]), "jaccard-sets")))
     named = component.join(known.select("entity", "digest", "first_id"), F.col("node") == F.col("entity"))
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     grouped = named.join(names, "component").select(F.col("digest").alias("of"), "component_id", "component")

@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -24,6 +25,7 @@ import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.bpe import byte_symbols
 from tidemark.llm.common import PieceCache
 from tidemark.session import scratch_path
 
@@ -46,15 +48,25 @@ class ByteBpe:
         self.model.no_truncation()
         self.model.no_padding()
         self.special = [t.content for t in self.model.get_added_tokens_decoder().values()]
-        self.after_blank, self.words = PieceCache(self._after_blank), PieceCache(self._ids)
+        self.after_blank, self.words = PieceCache(self._after_blank), PieceCache(self._word)
+        self.symbols, self.tokenize = dict(enumerate(byte_symbols())), self.model.model.tokenize
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.model.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _word(self, word: str) -> bytes:
+        """Ids of a word, whose bytes the model knows as printable characters."""
+        return self._merged(word.encode().decode("latin-1").translate(self.symbols))
+
+    def _merged(self, shown: str) -> bytes:
+        return array("I", [token.id for token in self.tokenize(shown)]).tobytes()
+
     def _after_blank(self, piece: str) -> bytes | None:
         """None where the white space before the piece is more than one blank."""
         if not piece or piece[0].isspace():
             return None
+        if piece.isalpha():  # one word with its blank
+            return self._merged(self.symbols[32] + piece) if piece.isascii() else self._word(" " + piece)
         return b"".join(map(self.words.__getitem__, self.WORDS.findall(" " + piece)))
 
     def encode(self, text: str | None) -> bytes:

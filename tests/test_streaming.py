@@ -9,7 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.oracle import rows_of
-from tidemark.plans import ingest, log_views, streams, sync
+from tidemark.plans import ingest, log_views, streams, sync, writers
+from tidemark.plans.params import max_id
+from tidemark.sources.tables import read_log
 
 
 def _split(table_path: str, out_dir: str, order_col: str, parts: int, shuffle: bool):
@@ -104,6 +106,9 @@ def test_stream_sync_equals_batch_whatever_the_split(spark, split_dir):
     _same(ss.responses_view(spark, out), want)
     conflicts = ss.conflicts_view(spark, out).select("req_seq", "key", "data", "id", "timestamp")
     _same(conflicts, sync.sync_conflicts(spark, split_dir))
+    _same(ss.quarantine_view(spark, out), sync.requests_validate(spark, split_dir))
+    log = writers.read_published(spark, out, "log")
+    _same(log.where(log["id"] > max_id(read_log(spark, split_dir))), sync.log_append(spark, split_dir).select(*log.columns))
     folded_out, folded_ckpt = _fresh()
     streams.serve_requests(
         spark, split_dir, out=folded_out, checkpoint=folded_ckpt, max_files=1, fold_every=2
@@ -111,6 +116,31 @@ def test_stream_sync_equals_batch_whatever_the_split(spark, split_dir):
     _same(ss.responses_view(spark, folded_out), want)
 
 
+def test_interrupted_micro_batch_is_answered_anew(spark, split_dir, monkeypatch):
+    from tidemark.sources import managed
+    from tidemark.streaming import sync_stream as ss
+
+    out, ckpt = _fresh()
+    publish = managed.publish
+
+    def stop_after_the_first(*args, **kwargs):
+        if args[4:5] and args[4].endswith("/1"):
+            raise RuntimeError("stopped before the second micro-batch was published")
+        done = publish(*args, **kwargs)
+        if args[4:5] and args[4].endswith("/0"):
+            # published, but the stream stops before its checkpoint says so
+            raise RuntimeError("stopped before the stream noted the first micro-batch")
+        return done
+
+    monkeypatch.setattr(managed, "publish", stop_after_the_first)
+    for _ in range(2):
+        with pytest.raises(Exception, match="stopped before"):
+            streams.serve_requests(spark, split_dir, out=out, checkpoint=ckpt, max_files=1)
+    monkeypatch.setattr(managed, "publish", publish)
+    streams.serve_requests(spark, split_dir, out=out, checkpoint=ckpt, max_files=1)
+    _same(ss.responses_view(spark, out), sync.sync_batch(spark, split_dir))
+
+
 def test_log_stream_ingest_equals_batch_ingest(spark, split_dir):
     got = ingest.log_stream_ingest(spark, split_dir, max_files=1)
     _same(got, ingest.log_ingest(spark, split_dir))

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.log import latest_per_key
@@ -10,7 +11,9 @@ from tidemark.plans import log_views, maintenance, migrate, sync
 from tidemark.plans.params import max_id
 from tidemark.sources.tables import LOG_SCHEMA, read_log, read_table
 from tidemark.plans import writers as wr
-from tidemark.sources import managed
+from tidemark.operators import retention
+from tidemark.plans.sync import materialise
+from tidemark.sources import buckets, managed
 
 
 def _root():
@@ -33,7 +36,7 @@ def test_compaction_publishes_and_keeps_hwm(spark, sf001):
 def test_cascade_delete_switches_log_and_accounts_together(spark, sf001):
     root = _root()
     manifest = wr.run_user_cascade_delete(spark, sf001, root)
-    assert set(manifest["tables"]) == {"log", "accounts"}
+    assert {"log", "accounts"} <= set(manifest["tables"]) and manifest["seq"] == 2
     gone = [r[0] for r in read_table(spark, sf001, "user_deletions").select("user_id").collect()]
     assert wr.read_published(spark, root, "log").where(F.col("user_id").isin(gone)).count() == 0
     assert wr.read_published(spark, root, "accounts").where(F.col("user_id").isin(gone)).count() == 0
@@ -65,7 +68,7 @@ def test_sync_batch_rerun_appends_nothing_twice(spark, sf001):
     root = _root()
     first = wr.run_sync_batch(spark, sf001, root, "b1")
     second = wr.run_sync_batch(spark, sf001, root, "b1")
-    appended = spark.read.parquet(f"{root}/appended/b1")
+    appended = wr.read_published(spark, root, "log").where(F.col("id") > max_id(read_log(spark, sf001)))
     assert appended.count() == sync.log_append(spark, sf001).count()
     assert first["hwm"] == second["hwm"]
     assert managed.current(spark, root)["seq"] == 2
@@ -74,8 +77,8 @@ def test_sync_batch_rerun_appends_nothing_twice(spark, sf001):
 def test_snapshot_refresh_equals_latest(spark, sf001):
     root = _root()
     wr.run_snapshot_upsert(spark, sf001, root)
-    again = wr.run_snapshot_upsert(spark, sf001, root)
-    snap = spark.read.parquet(again["tables"]["snapshot"])
+    wr.run_snapshot_upsert(spark, sf001, root)
+    snap = wr.read_published(spark, root, "snapshot")
     want = log_views.latest_per_key(spark, sf001)
     cols = want.columns
     assert sorted(map(tuple, snap.select(*cols).collect()), key=repr) == sorted(
@@ -99,12 +102,10 @@ def test_log_ingest_writes_partitioned_log_quarantine_and_hwm(spark, odd):
 def test_jobs_chain_through_published_tables(spark, sf001):
     root = _root()
     imported = wr.run_import(spark, sf001, root, app="gallery")
+    after_import = materialise(wr.read_published(spark, root, "log"))
     compacted = wr.run_log_compact(spark, sf001, root, as_of="2024-06-30 03:30:00")
     assert compacted["hwm"] == imported["manifest"]["hwm"]
-    from tidemark.operators import retention
-    from tidemark.sources.tables import read_log_path
 
-    after_import = read_log_path(spark, imported["manifest"]["tables"]["log"])
     want = retention.log_compact(after_import, "2024-06-30 03:30:00").count()
     assert wr.read_published(spark, root, "log").count() == want
     deleted = wr.run_user_cascade_delete(spark, sf001, root)
@@ -113,40 +114,117 @@ def test_jobs_chain_through_published_tables(spark, sf001):
     assert deleted["hwm"] == imported["manifest"]["hwm"]
 
 
+def ids_of(df):
+    return {r["id"] for r in df.select("id").collect()}
+
+
 def test_no_job_loses_rows_or_lowers_the_mark(spark, sf0001):
-    root = tempfile.mkdtemp(prefix="tidemark-chain-")
-    log = lambda: wr.current_table(spark, sf0001, root, "log")
-    snapshot = lambda m: {r["id"] for r in spark.read.parquet(m["tables"]["snapshot"]).select("id").collect()}
-    newest = lambda: {r["id"] for r in latest_per_key(log()).select("id").collect()}
+    root = _root()
+    log = lambda: wr.read_published(spark, root, "log")
+    snapshot = lambda: ids_of(wr.read_published(spark, root, "snapshot"))
+    newest = lambda: ids_of(latest_per_key(log()))
 
-    marks = []
+    start = max_id(read_log(spark, sf0001))
     first = wr.run_sync_batch(spark, sf0001, root, "one")
-    saved = {r["id"] for r in spark.read.parquet(first["tables"]["appended/one"]).select("id").collect()}
-    assert saved and saved <= {r["id"] for r in log().select("id").collect()}
+    assert ids_of(log().where(F.col("id") > start)) == set(range(start + 1, first["hwm"] + 1))
     second = wr.run_sync_batch(spark, sf0001, root, "two")
-    later = spark.read.parquet(second["tables"]["appended/two"]).agg(F.min("id")).first()[0]
-    assert later > max(saved)
-    marks += [first["hwm"], second["hwm"]]
+    assert ids_of(log().where(F.col("id") > start)) == set(range(start + 1, second["hwm"] + 1))
+    marks = [first["hwm"], second["hwm"]]
 
     shot = wr.run_snapshot_upsert(spark, sf0001, root)
-    assert snapshot(shot) == newest()
+    assert snapshot() == newest()
     marks += [shot["hwm"], wr.run_import(spark, sf0001, root)["manifest"]["hwm"]]
     shot = wr.run_snapshot_upsert(spark, sf0001, root)
-    assert snapshot(shot) == newest()
+    assert snapshot() == newest()
 
     wiped = wr.run_app_wipe(spark, sf0001, root, "gallery")
-    assert not [n for n in wiped["tables"] if n.startswith("appended/")]
-    assert spark.read.parquet(wiped["tables"]["snapshot"]).where("app = 'gallery'").count() == 0
+    assert wr.read_published(spark, root, "snapshot").where("app = 'gallery'").count() == 0
     again = wr.run_sync_batch(spark, sf0001, root, "one")
     assert log().where("app = 'gallery'").count() == 0
     deleted = wr.run_user_cascade_delete(spark, sf0001, root)
+    after_deletion = snapshot()
     shot = wr.run_snapshot_upsert(spark, sf0001, root)
-    assert snapshot(shot) == snapshot(deleted) == newest()
-    marks += [wiped["hwm"], again["hwm"], deleted["hwm"], shot["hwm"]]
-    assert marks == sorted(marks)
+    assert snapshot() == after_deletion == newest()
+    marks += [wiped["hwm"], deleted["hwm"], shot["hwm"]]
+    assert marks == sorted(marks) and again == first
+
+
+def test_a_failed_batch_is_repeated_after_a_later_one(spark, sf0001, monkeypatch):
+    root, start = _root(), max_id(read_log(spark, sf0001))
+    publish = managed.publish
+
+    def fail(*args, **kwargs):
+        raise RuntimeError("the job was lost")
+
+    wr.open_tables(spark, sf0001, root)
+    monkeypatch.setattr(managed, "publish", fail)
+    with pytest.raises(RuntimeError):
+        wr.run_sync_batch(spark, sf0001, root, "a")
+    monkeypatch.setattr(managed, "publish", publish)
+    b = wr.run_sync_batch(spark, sf0001, root, "b")
+    a = wr.run_sync_batch(spark, sf0001, root, "a")
+    saved = wr.read_published(spark, root, "log").where(F.col("id") > start)
+    assert saved.count() == a["hwm"] - start == 2 * (b["hwm"] - start) and len(ids_of(saved)) == saved.count()
+
+
+def test_overlapping_jobs_lose_nothing(spark, sf0001):
+    root = _root()
+    start = wr.open_tables(spark, sf0001, root)
+    requests = read_table(spark, sf0001, "sync_requests")
+    first = wr.run_sync_batch(spark, sf0001, root, "first")
+    with pytest.raises(managed.Conflict):
+        wr.serve_requests(spark, root, start, requests, "late")
+    assert managed.current(spark, root) == first, "an overtaken batch leaves nothing behind"
+
+    pruned = wr.prune(spark, root, first, "2024-07-01 03:30:00")
+    assert pruned.removed
+    second = wr.run_sync_batch(spark, sf0001, root, "second")
+    everything = materialise(wr.read_published(spark, root, "log"))
+    done = wr.publish_pruned(spark, root, pruned, "2024-07-01 03:30:00")
+    want = ids_of(retention.log_compact(everything, "2024-07-01 03:30:00"))
+    assert ids_of(wr.read_published(spark, root, "log")) == want
+    assert done["note"] == f"pruned {everything.count() - len(want)} overwritten row(s)" and done["hwm"] == second["hwm"]
+    with pytest.raises(managed.Conflict):
+        managed.publish(spark, root, first, rewrites={"log": pruned.parts})
+
+
+def test_retention_rewrites_only_what_it_changes(spark, sf0001):
+    root = _root()
+    folders = lambda: set(os.listdir(f"{root}/rows"))
+    wr.run_log_compact(spark, sf0001, root)
+    before = folders()
+    assert wr.run_log_compact(spark, sf0001, root)["note"] == "pruned 0 overwritten row(s)"
+    assert folders() == before, "nothing to prune, nothing written"
+
+    # one old register of one user gets a newer version
+    tables = managed.current(spark, root)["tables"]
+    old = wr.read_published(spark, root, "log").where("ts < '2024-05-01'").orderBy("id").first()
+    top = managed.current(spark, root)["hwm"]
+    newer = spark.createDataFrame([(top + 1, old["user_id"], old["app"], old["key"], "1", old["ts"])], LOG_SCHEMA)
+    start = managed.current(spark, root)
+    managed.publish(spark, root, start, hwm=top + 1, append=buckets.write_rows(newer, root, tables["buckets"]), takes_ids=True)
+    done = wr.run_log_compact(spark, sf0001, root)
+    changed = [held for path, _, held in done["tables"]["log"] if not any(path.endswith(f) for f in before)]
+    assert changed == [buckets.buckets_of(newer, tables["buckets"])] and done["note"].startswith("pruned 1 ")
+    assert not done["tables"]["appended"]
+
+
+def test_one_scope_is_read_without_others(spark, sf0001):
+    root = _root()
+    tables = wr.open_tables(spark, sf0001, root)["tables"]
+    one = read_log(spark, sf0001).where("app = 'gallery'").first()
+    got = buckets.scan_scope(spark, tables, one["user_id"], "gallery", 5)
+    want = log_views.log_scan_since(spark, sf0001, user_id=one["user_id"], app="gallery", cursor=5)
+    assert ids_of(got) == ids_of(want) and got.count() == want.count()
+    number = buckets.buckets_of(spark.createDataFrame([one], LOG_SCHEMA), tables["buckets"])[0]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    partition, pushed = (next(part for part in plan.split("\n") if name in part) for name in ("PartitionFilters", "PushedFilters"))
+    assert f"= {number})" in partition and "EqualTo(app,gallery)" in pushed
+    read = {r[0] for r in got.select(F.input_file_name()).distinct().collect()}
+    assert read and all(f"bucket={number}/" in path for path in read)
 
 
 def test_long_app_names_can_be_stored(spark):
-    rows = [(1, "u", "a" * 300, "k", None, None), (2, "u", "b", "k", None, None)]
-    path = wr._write_log(spark.createDataFrame(rows, LOG_SCHEMA), _root())
-    assert {r["app"] for r in spark.read.parquet(path).select("app").collect()} == {"a" * 300, "b"}
+    rows = [(1, "u", "a" * 300, "k", None, None), (2, "u", "b", "k", None, None), (3, None, None, "k", None, None)]
+    path = buckets.write_rows(spark.createDataFrame(rows, LOG_SCHEMA), _root(), 16)
+    assert {r["app"] for r in buckets.scan(spark, [path]).select("app").collect()} == {"a" * 300, "b", None}

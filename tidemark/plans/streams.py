@@ -12,9 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans.params import max_id
 from tidemark.session import scratch_path
-from tidemark.sources.tables import LOG_SCHEMA, RAW_REQUESTS_SCHEMA, read_log, table_path
+from tidemark.sources.tables import LOG_SCHEMA, RAW_REQUESTS_SCHEMA, table_path
 from tidemark.streaming import log_streams as ls
 from tidemark.streaming import sync_stream as ss
 from tidemark.streaming.runner import file_stream
@@ -88,17 +87,12 @@ def serve_requests(
     out: str | None = None,
     checkpoint: str | None = None,
     max_files: int | None = None,
-    hwm: int | None = None,
     **run,
 ) -> str:
-    """Serve the request archive as a stream; returns the output folder."""
+    """Serve the request archive as a stream; returns the root of the tables it keeps."""
     out, checkpoint = _where(spark, "stream_sync", out, checkpoint)
-    log = read_log(spark, data_dir)
-    if hwm is None:
-        hwm = max_id(log)
-    snapshot = ss.stored_snapshot(spark, log, out)
     stream = file_stream(spark, table_path(data_dir, "sync_requests"), RAW_REQUESTS_SCHEMA, max_files)
-    ss.serve_stream(spark, stream, snapshot, hwm, out, checkpoint, **run)
+    ss.serve_stream(spark, stream, data_dir, out, checkpoint, **run)
     return out
 
 

@@ -11,6 +11,8 @@ responses, quarantine, new high-water mark) is
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def number_requests(spark: SparkSession, raw_requests: DataFrame, hwm: int) -> D
 
 def prepare_batch(
     spark: SparkSession,
-    log: DataFrame,
+    log: DataFrame | Callable[[DataFrame], DataFrame],
     raw_requests: DataFrame,
     hwm: int | None = None,
     bits: int = 4,
@@ -52,6 +54,8 @@ def prepare_batch(
 ) -> sy.BatchResult:
     """Answer every archived request against ``log``; nothing is written.
 
+    ``log`` may be a function that gets the accepted requests and returns the
+    log rows of their users and apps; ``hwm`` must then be given.
     ``keep_delta`` materialises the (request, version) answer rows once, for
     callers that derive several outputs from them.
     """
@@ -59,6 +63,8 @@ def prepare_batch(
         hwm = max_id(log)
     assigned = number_requests(spark, raw_requests, hwm)
     accepted = assigned.where(F.col("rule").isNull())
+    if callable(log):
+        log = log(accepted)
     next_hwm = hwm + int(accepted.agg(F.sum(F.size("items"))).first()[0] or 0)
     new_rows = sy.log_append(assigned)
     # The versions are read twice (ids, then payloads): build them once.

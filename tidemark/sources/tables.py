@@ -44,6 +44,13 @@ RAW_REQUESTS_SCHEMA = T.StructType(
     ]
 )
 
+CLIENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("req_seq", T.LongType()),
+        T.StructField("client_id", T.LongType()),
+    ]
+)
+
 LEGACY_USERS_SCHEMA = T.StructType(
     [
         T.StructField("id", T.LongType()),
@@ -72,6 +79,7 @@ SCHEMAS = {
     "user_data": LOG_SCHEMA,
     "accounts": ACCOUNTS_SCHEMA,
     "sync_requests": RAW_REQUESTS_SCHEMA,
+    "request_clients": CLIENTS_SCHEMA,
     "legacy_users": LEGACY_USERS_SCHEMA,
     "legacy_data": LEGACY_DATA_SCHEMA,
     "user_deletions": DELETIONS_SCHEMA,

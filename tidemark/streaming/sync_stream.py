@@ -1,29 +1,35 @@
 """Serving sync requests as they arrive, with Structured Streaming.
 
-Each micro-batch of archived requests is answered as one sync batch
-(``tidemark.plans.sync.prepare_batch``) against the stored log plus the rows
-saved by earlier micro-batches, with the high-water mark those batches
-left.  A ``req_seq`` seen in an earlier micro-batch is dropped by streaming
-deduplication, whose state is checkpointed with the query and restored on a
-replay.  Every output of batch ``n`` goes to its own ``batch_id=n`` folder
-with overwrite, and batch ``n`` reads only batches before ``n`` (its log
-rows and a one-row high-water-mark record per batch): a replayed micro-batch
-therefore issues the same ids and replaces, rather than doubles, its rows.
+Each micro-batch of archived requests is answered and stored as one sync batch
+(``tidemark.plans.writers``): its uploads join the published log, and its
+responses, conflicts and rejected requests are named in the same manifest.
+Only a manifest makes a micro-batch count.  One that was interrupted is answered
+anew, and one that was published before the stream stopped is skipped, because
+its name holds the stream's checkpoint folder and the number of the micro-batch.
+A ``req_seq`` seen in an earlier micro-batch is dropped by streaming
+deduplication, whose state is kept with the checkpoint.
+
+Micro-batches read the snapshot, in the buckets of their own users and apps,
+and the rows appended since it was refreshed, every few micro-batches.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.timeexpr import iso_millis
 from tidemark.operators import requests as rq
 from tidemark.operators import sync as sy
-from tidemark.operators.log import newest_versions
-from tidemark.sources.tables import LOG_COLUMNS, LOG_SCHEMA
+from tidemark.plans.writers import run_snapshot_upsert, run_sync_batch
+from tidemark.sources import managed
 from tidemark.streaming.runner import read_batches, run_to_end, write_batch
 
+#: Stored jobs of streams have names that start like this.
+STREAM = "stream-"
+
 RESPONSE_SCHEMA = T.StructType(
     [
         T.StructField("req_seq", T.LongType()),
@@ -36,11 +42,6 @@ RESPONSE_SCHEMA = T.StructType(
     ]
 )
 
-SAVED_SCHEMA = T.StructType(
-    list(LOG_SCHEMA.fields)
-    + [T.StructField("req_seq", T.LongType()), T.StructField("pos", T.IntegerType())]
-)
-
 CONFLICT_FEED_SCHEMA = T.StructType(
     [
         T.StructField("req_seq", T.LongType()),
@@ -63,113 +64,43 @@ REJECTION_SCHEMA = T.StructType(
 )
 
 
-HWM_SCHEMA = T.StructType([T.StructField("hwm", T.LongType())])
-
-
-def _paths(out: str) -> dict[str, str]:
-    root = out.rstrip("/")
-    return {
-        "responses": f"{root}/responses",
-        "saved": f"{root}/saved",
-        "conflicts": f"{root}/conflicts",
-        "hwm": f"{root}/hwm",
-        "folds": f"{root}/folds",
-    }
-
-
-def stored_snapshot(spark: SparkSession, log: DataFrame, out: str) -> DataFrame:
-    """The newest version of every register of the stored log, written once
-    next to the stream's output and read back on every restart.
-
-    Micro-batches answer from this snapshot plus the rows saved by earlier
-    micro-batches: an older stored version can never be the newest one a
-    request sees, so the answers equal those over the whole log, while each
-    micro-batch reads registers instead of the full history.
-    """
-    path = f"{out.rstrip('/')}/stored_snapshot"
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(path).select(*LOG_COLUMNS)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-    newest_versions(log.select(*LOG_COLUMNS)).write.mode("overwrite").parquet(path)
-    return spark.read.schema(LOG_SCHEMA).parquet(path).select(*LOG_COLUMNS)
-
-
 def serve_stream(
-    spark: SparkSession,
-    request_stream: DataFrame,
-    log: DataFrame,
-    hwm: int,
-    out: str,
-    checkpoint: str,
-    fold_every: int = 16,
-    **run,
+    spark: SparkSession, request_stream: DataFrame, data_dir: str, root: str, checkpoint: str, fold_every: int = 16, **run
 ) -> None:
-    """Answer, append and record every request of the stream.
-
-    ``log`` is the stored log or its newest-version snapshot
-    (``stored_snapshot``); ``hwm`` the highest id issued before the stream.
-    Every ``fold_every`` micro-batches the rows saved so far are folded into
-    a new newest-version snapshot, so a micro-batch reads one snapshot and
-    the rows of at most ``fold_every`` earlier batches.  Batch ``n`` uses the
-    fold at the largest multiple ``f`` of ``fold_every`` not above ``n``;
-    batch ``f`` (re)builds it from batches before ``f``, so a replay rebuilds
-    the same rows.
-    """
-    from tidemark.plans.sync import materialise, prepare_batch
+    """Answer, append and record every request of the stream in the tables under ``root``.
 
-    paths = _paths(out)
+    The snapshot is refreshed first and after every ``fold_every`` micro-batches.
+    """
+    name = STREAM + hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+    run_snapshot_upsert(spark, data_dir, root)
+    served = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The batch comes from a stateful deduplication; evaluate it once.
-        batch = materialise(batch)
-        marks = read_batches(spark, paths["hwm"], HWM_SCHEMA, before=batch_id)
-        top = marks.agg(F.max("hwm")).first()[0]
-        batch_hwm = max(hwm, int(top)) if top is not None else hwm
-        fold = (batch_id // fold_every) * fold_every
-        saved = read_batches(spark, paths["saved"], SAVED_SCHEMA, before=batch_id)
-        if fold == 0:
-            base = log.select(*LOG_COLUMNS)
-        else:
-            fold_path = f"{paths['folds']}/batch_id={fold}"
-            if batch_id == fold:
-                folded = log.select(*LOG_COLUMNS).unionByName(
-                    saved.where(F.col("batch_id") < fold).select(*LOG_COLUMNS)
-                )
-                newest_versions(folded).select(*LOG_COLUMNS).write.mode("overwrite").parquet(fold_path)
-            base = spark.read.schema(LOG_SCHEMA).parquet(fold_path).select(*LOG_COLUMNS)
-            saved = saved.where(F.col("batch_id") >= fold)
-        current_log = base.unionByName(saved.select(*LOG_COLUMNS))
-        # Responses and the conflict feed both come from the delta: build it once.
-        result = prepare_batch(spark, current_log, batch, batch_hwm, keep_delta=True)
-        write_batch(result.responses.select(*RESPONSE_SCHEMA.fieldNames()), paths["responses"], batch_id)
-        write_batch(result.saved.select(*SAVED_SCHEMA.fieldNames()), paths["saved"], batch_id)
-        scopes = result.requests.select("req_seq", "user_id", "app")
-        conflicts = result.delta.where(F.col("conflict")).join(scopes, on="req_seq", how="inner")
-        write_batch(
-            conflicts.select(
-                "req_seq", "user_id", "app", "key", "data", "id",
-                iso_millis(F.col("ts")).alias("timestamp"),
-            ),
-            paths["conflicts"],
-            batch_id,
-        )
-        write_batch(spark.createDataFrame([(result.next_hwm,)], HWM_SCHEMA), paths["hwm"], batch_id)
+        # only the first micro-batch after a start can have been published before
+        run_sync_batch(spark, data_dir, root, f"{name}/{batch_id}", batch, known_new=bool(served))
+        served.append(batch_id)
+        if (batch_id + 1) % fold_every == 0:
+            run_snapshot_upsert(spark, data_dir, root)
 
     run_to_end(request_stream.dropDuplicates(["req_seq"]), handle, checkpoint, **run)
 
 
-def responses_view(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, _paths(out)["responses"], RESPONSE_SCHEMA).drop("batch_id")
+def _view(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """One output of all micro-batches served under ``root``."""
+    paths = managed.outputs(spark, root, name, STREAM)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def responses_view(spark: SparkSession, root: str) -> DataFrame:
+    return _view(spark, root, "responses", RESPONSE_SCHEMA)
 
 
-def saved_view(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, _paths(out)["saved"], SAVED_SCHEMA).drop("batch_id")
+def conflicts_view(spark: SparkSession, root: str) -> DataFrame:
+    return _view(spark, root, "conflicts", CONFLICT_FEED_SCHEMA)
 
 
-def conflicts_view(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, _paths(out)["conflicts"], CONFLICT_FEED_SCHEMA).drop("batch_id")
+def quarantine_view(spark: SparkSession, root: str) -> DataFrame:
+    return _view(spark, root, "quarantine", REJECTION_SCHEMA)
 
 
 def rejections_stream(request_stream: DataFrame, out: str, checkpoint: str, **run) -> None:

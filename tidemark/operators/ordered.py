@@ -5,10 +5,10 @@ to one task.  In a change log a single shared register, or a single scope,
 can hold a large share of all rows, so the helpers here never window over a
 whole group:
 
-* ``neighbours`` cuts each group into chunks of at most ``chunk`` consecutive
-  ids, windows inside the chunks, and stitches the chunks together from a
-  small per-chunk summary.  It yields the position of each row in its group,
-  the group size, and the previous and next rows.
+* ``neighbours`` cuts the few groups of more than about ``chunk`` rows into
+  ranges of ids, windows inside these, and stitches them together from a
+  summary with one row per range.  It yields the position of each row in its
+  group, the group size, and the previous and next rows.
 * ``running_total`` assigns a running sum of a weight in a global order
   (consecutive ids, cursors) using quantile buckets and a bounded table of
   bucket totals, instead of a window with no partition key.
@@ -26,6 +26,21 @@ from tidemark.operators.dedup import keep_one
 DEFAULT_CHUNK_IDS = 1 << 20
 
 
+def _ranges(df: DataFrame, group_cols: Sequence[str], order_col: str, chunk: int) -> DataFrame:
+    """Groups of more than about ``chunk`` rows, with the ``__width`` of id ranges that hold about so many.
+
+    Large groups are found from a fixed part of the ids, about a thousand for
+    each ``chunk`` rows.  Results don't depend on which groups are cut.
+    """
+    every = max(1, chunk >> 10)
+    some = df.where(F.pmod(F.xxhash64(order_col), F.lit(every)) == 0)
+    rows = F.count(F.lit(1)) * every
+    span = F.max(order_col) - F.min(order_col) + 1
+    large = some.groupBy(*group_cols).agg(rows.alias("__rows"), span.alias("__span")).where(F.col("__rows") > chunk)
+    width = F.greatest(F.lit(1), F.ceil(F.col("__span") / F.col("__rows") * chunk)).cast("long")
+    return large.select(*group_cols, width.alias("__width"))
+
+
 def neighbours(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -39,70 +54,48 @@ def neighbours(
     Adds ``pos`` (1-based position by ascending ``order_col``), ``group_rows``
     (distinct rows in the group), ``prev_<order_col>``/``next_<order_col>`` and
     ``prev_<c>``/``next_<c>`` for every column ``c`` in ``carry``.
-    ``order_col`` must be a whole number; ``chunk`` bounds the rows any one
-    window partition can hold.
+    ``order_col`` must be a whole number.  Groups much larger than ``chunk`` are
+    cut into ranges; only their ranges have a summary, so it holds about one
+    row for each ``chunk`` rows of the table.
     """
-    o = order_col
-    group_cols = list(group_cols)
-    carry = list(carry)
-    chunk_col = "__chunk"
-    keys = group_cols + [chunk_col]
+    o, group_cols, carry = order_col, list(group_cols), list(carry)
+    keys = [*group_cols, "__range"]
 
     # Copies of a row are removed by an aggregation that combines map-side,
     # so even a huge group of copies never reaches one window task whole.
-    rows = keep_one(df, group_cols + [o])
-    rows = rows.withColumn(chunk_col, F.floor(F.col(o) / F.lit(chunk)).cast("long"))
-    w = Window.partitionBy(*keys).orderBy(o)
-    rows = (
-        rows.withColumn("__pos", F.row_number().over(w))
-        .withColumn(f"prev_{o}", F.lag(o).over(w))
-        .withColumn(f"next_{o}", F.lead(o).over(w))
+    rows = keep_one(df, group_cols + [o]).join(_ranges(df, group_cols, o, chunk), group_cols, "left")
+    rows = rows.withColumn("__range", F.coalesce(F.floor(F.col(o) / F.col("__width")), F.lit(0)))
+    edge = F.struct(o, *carry)
+    inside = Window.partitionBy(*keys).orderBy(o)
+    placed = rows.withColumns(
+        {
+            "__pos": F.row_number().over(inside),
+            "__size": F.count(F.lit(1)).over(Window.partitionBy(*keys)),
+            "__prev": F.lag(edge).over(inside),
+            "__next": F.lead(edge).over(inside),
+        }
     )
-    for c in carry:
-        rows = rows.withColumn(f"prev_{c}", F.lag(c).over(w)).withColumn(
-            f"next_{c}", F.lead(c).over(w)
-        )
 
-    edge = [o] + carry
-    summary = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("__cnt"),
-        F.min(F.struct(*[F.col(c) for c in edge])).alias("__first"),
-        F.max(F.struct(*[F.col(c) for c in edge])).alias("__last"),
+    ranges = rows.where(F.col("__width").isNotNull()).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__count"), F.min_by(edge, o).alias("__first"), F.max_by(edge, o).alias("__last")
     )
-    sw = Window.partitionBy(*group_cols).orderBy(chunk_col)
-    summary = summary.select(
+    along, whole = Window.partitionBy(*group_cols).orderBy("__range"), Window.partitionBy(*group_cols)
+    ranges = ranges.select(
         *keys,
-        F.coalesce(
-            F.sum("__cnt").over(sw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("__offset"),
-        F.sum("__cnt").over(Window.partitionBy(*group_cols)).alias("group_rows"),
-        F.lag("__last").over(sw).alias("__before"),
-        F.lead("__first").over(sw).alias("__after"),
+        (F.sum("__count").over(along) - F.col("__count")).alias("__offset"),
+        F.sum("__count").over(whole).alias("__total"),
+        F.lag("__last").over(along).alias("__before"),
+        F.lead("__first").over(along).alias("__after"),
     )
-
-    joined = rows.join(summary, on=keys, how="inner")
-    out = (
-        joined.withColumn("__first_in_chunk", F.col(f"prev_{o}").isNull())
-        .withColumn("__last_in_chunk", F.col(f"next_{o}").isNull())
-        .withColumn("pos", (F.col("__offset") + F.col("__pos")).cast("int"))
-    )
-    is_first = F.col("__first_in_chunk")
-    is_last = F.col("__last_in_chunk")
-    # Only the first/last row of a chunk takes its outer neighbour from the
-    # adjacent chunk; other rows already have both neighbours.
-    out = out.withColumn(
-        f"prev_{o}", F.when(is_first, F.col(f"__before.{o}")).otherwise(F.col(f"prev_{o}"))
-    ).withColumn(
-        f"next_{o}", F.when(is_last, F.col(f"__after.{o}")).otherwise(F.col(f"next_{o}"))
+    # the first and last row of a range have their neighbours in the ranges beside it
+    out = placed.join(ranges, keys, "left").withColumns(
+        {"__prev": F.coalesce("__prev", "__before"), "__next": F.coalesce("__next", "__after")}
     )
-    for c in carry:
-        out = out.withColumn(
-            f"prev_{c}", F.when(is_first, F.col(f"__before.{c}")).otherwise(F.col(f"prev_{c}"))
-        ).withColumn(
-            f"next_{c}", F.when(is_last, F.col(f"__after.{c}")).otherwise(F.col(f"next_{c}"))
-        )
-    return out.drop(
-        chunk_col, "__pos", "__offset", "__before", "__after", "__first_in_chunk", "__last_in_chunk"
+    return out.select(
+        *df.columns,
+        (F.coalesce("__offset", F.lit(0)) + F.col("__pos")).cast("int").alias("pos"),
+        F.coalesce("__total", "__size").alias("group_rows"),
+        *(F.col(f"__{side}.{c}").alias(f"{side}_{c}") for c in (o, *carry) for side in ("prev", "next")),
     )
 
 

@@ -77,6 +77,16 @@ def test_language_of_odd_texts(spark):
     assert texts.select(nothing.predict(F.col("text"))["lang_pred"]).first()[0] == "und"
 
 
+def test_languages_of_one_script(spark):
+    common.prepare(spark)
+    russian = ["в начале было слово и мы пришли домой вечером", "что это было и почему они не пришли", "она читала книгу когда он вернулся"]
+    ukrainian = ["на початку було слово і ми прийшли додому ввечері", "що це було і чому вони не прийшли", "вона читала книгу коли він повернувся"]
+    rows = [("ru", t) for t in russian] + [("uk", t) for t in ukrainian]
+    model = language_id.learn(spark.createDataFrame(rows, "lang string, text string"))
+    new = spark.createDataFrame([("почему он не читал это вечером",), ("чому він не читав це ввечері",)], "text string")
+    assert [r[0] for r in new.select(model.predict(F.col("text"))["lang_pred"]).collect()] == ["ru", "uk"]
+
+
 def test_documents_in_unknown_languages_are_dropped(spark):
     folder = os.path.join(data_root(), "sf0.01")
     docs = common.read(spark, folder, "documents").select("doc_id", "text", "lang")

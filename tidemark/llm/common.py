@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,34 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+#: Most bits of the table of wanted keys, 32 MB.
+MARKS = 1 << 28
+
+
+def among(keys: DataFrame) -> Callable[[Column], Column]:
+    """Condition on a hash that holds for all ``keys``, a table of one column of hashes, and for few others.
+
+    A table of bits, 16 for each key and at most ``MARKS``, tells them.  Spark
+    sets the bits.  It spares moving texts that are not needed; where too many
+    keys fill the table, more texts pass.
+    """
+    bits = min(MARKS, 1 << max(15, (16 * keys.count()).bit_length()))
+    number = lambda key: F.pmod(key, F.lit(bits)) + 1
+    mark = number(F.col(keys.columns[0]))
+    blocks = keys.groupBy(F.bitmap_bucket_number(mark).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("bits"))
+    table = np.zeros((bits >> 15, 4096), "u1")
+    for block, part in blocks.toPandas().itertuples(index=False):
+        table[block - 1] = np.frombuffer(part, "u1")
+    shared = keys.sparkSession.sparkContext.broadcast(table.ravel())
+
+    @F.pandas_udf("boolean")
+    def marked(numbers: pd.Series) -> pd.Series:
+        n = numbers.to_numpy() - 1
+        return pd.Series((shared.value[n >> 3] >> (n & 7) & 1).astype(bool))
+
+    return lambda key: marked(number(key))
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the fifth of the documents that no model may learn from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))

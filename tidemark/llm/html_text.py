@@ -37,6 +37,11 @@ AROUND_WORDS = {
 }
 #: Those of them that mark what readers wrote, which can be longer than the article.
 REPLIES = {"comment", "comments", "disqus", "replies", "respond"}
+#: Words that ids of such elements have beside these.
+PLAIN_WORDS = {
+    "area", "bar", "block", "body", "bottom", "box", "container", "content", "global", "holder", "inner", "left", "list", "main", "outer",
+    "page", "panel", "post", "primary", "right", "secondary", "section", "site", "slot", "top", "unit", "wrap", "wrapper",
+}
 #: Elements without content.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements inside a line of text.
@@ -54,7 +59,7 @@ PARTS = {
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|<[a-zA-Z/!?][^<>]*\Z", re.S)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 WORD = re.compile(r"[a-z]+")
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 
@@ -70,13 +75,26 @@ class Block(NamedTuple):
     text: str
 
 
-def _marks(name: str, attributes: str) -> frozenset[str]:
-    """Words that mark an element as part of the page around the article."""
+def _marks(name: str, attributes: str, inside: bool) -> frozenset[str]:
+    """Words that mark an element as part of the page around the article; ``inside``: it lies in an article.
+
+    Ids of headings, paragraphs and sections are often made from a heading of
+    the text.  An id counts if it has no other words, but not on headings and
+    paragraphs, and on sections of an article only if it says who wrote them.
+    """
     if name == "form":
         return frozenset({name})
     if not attributes or name in {"html", "body", "article", "main"}:
         return frozenset()
-    words = {w for m in NAMES.finditer(attributes) for w in WORD.findall((m[1] or m[2] or m[3] or "").lower())}
+    words: set[str] = set()
+    for m in NAMES.finditer(attributes):
+        found = set(WORD.findall((m[2] or m[3] or m[4] or "").lower()))
+        if m[1].lower() == "id":
+            if name in HEADINGS or name == "p" or not found <= AROUND_WORDS | PLAIN_WORDS:
+                continue
+            if name == "section" and inside:
+                found &= REPLIES
+        words |= found
     return frozenset(words & AROUND_WORDS)
 
 
@@ -150,7 +168,7 @@ def blocks(page: str) -> list[Block]:
         if not tag:
             break
         at, name = tag.end(), (tag[2] or "").lower()
-        if not name or name in INLINE and not (name == "span" and tag[3] and not tag[1] and _marks(name, tag[3])):
+        if not name or name in INLINE and not (name == "span" and tag[3] and not tag[1] and _marks(name, tag[3], False)):
             continue
         if name in VOID:
             parts.append(" ")
@@ -172,7 +190,7 @@ def blocks(page: str) -> list[Block]:
             close_block()
             inside = "article" in path or "main" in path
             opened += 1
-            if words := _marks(name, tag[3]):
+            if words := _marks(name, tag[3], inside):
                 marked[opened] = (elements[-1] if elements else 0, name, words)
             path.append(name)
             elements.append(opened)

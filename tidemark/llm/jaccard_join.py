@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import stored
+from tidemark.llm.common import among, stored
 from tidemark.llm.components import connected_components
 
 WORDS = 5
@@ -37,8 +37,6 @@ PERCENT = 80
 #: One document in so many is read to find frequent n-grams; they only change the order of anchors.
 SAMPLE = 16
 MAX_FREQUENT = 500_000
-#: Most bits of the table of wanted documents, 32 MB.
-MARKS = 1 << 28
 #: Larger cells keep all their entities in step 3.
 CELL = 2000
 
@@ -95,30 +93,6 @@ def _sets(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(run, "digest binary, shingles array<long>")
 
 
-def _marked(ids: DataFrame) -> Column:
-    """Condition on doc_id that holds for all ``ids`` and for few others.
-
-    A table of bits, 16 for each id and at most ``MARKS``, holds the hashes of
-    the ids.  Spark sets the bits; the table only spares moving texts that are
-    not needed.
-    """
-    bits = min(MARKS, 1 << max(15, (16 * ids.count()).bit_length()))
-    number = lambda c: F.pmod(F.xxhash64(c), F.lit(bits)) + 1
-    mark = number(F.col("first_id"))
-    blocks = ids.groupBy(F.bitmap_bucket_number(mark).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("bits"))
-    table = np.zeros((bits >> 15, 4096), "u1")
-    for block, part in blocks.toPandas().itertuples(index=False):
-        table[block - 1] = np.frombuffer(part, "u1")
-    shared = ids.sparkSession.sparkContext.broadcast(table.ravel())
-
-    @F.pandas_udf("boolean")
-    def marked(numbers: pd.Series) -> pd.Series:
-        n = numbers.to_numpy() - 1
-        return pd.Series((shared.value[n >> 3] >> (n & 7) & 1).astype(bool))
-
-    return marked(number(F.col("doc_id")))
-
-
 def _frequent(docs: DataFrame) -> np.ndarray:
     """The most frequent n-grams of a sixteenth of the documents, sorted."""
     few = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0)
@@ -284,7 +258,8 @@ def _grouped(docs: DataFrame) -> DataFrame:
     )
     possible = known.select("entity", "digest", "first_id").join(_candidates(known), "entity", "left_semi")
     possible = stored(possible, "jaccard-candidates")
-    sets = _sets(docs.filter(_marked(possible))).join(possible, "digest").select("entity", "shingles")
+    wanted = among(possible.select(F.xxhash64("first_id")))
+    sets = _sets(docs.filter(wanted(F.xxhash64("doc_id")))).join(possible, "digest").select("entity", "shingles")
     component = connected_components(_links(stored(sets.dropDuplicates(["entity"]), "jaccard-sets")))
     named = component.join(known.select("entity", "digest", "first_id"), F.col("node") == F.col("entity"))
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))

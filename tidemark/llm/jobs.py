@@ -59,10 +59,15 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", "p.lang_pred", "p.score")
 
 
-def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bytes and tokens of each document; counts are kept below the checkpoint folder."""
+def count_document_tokens(spark: SparkSession, data_dir: str, cache: str | None = None) -> DataFrame:
+    """Bytes and tokens of each document.
+
+    Counts are kept in the folder ``cache`` for later sessions, by default
+    below the one that spark.checkpoint.dir names.
+    """
     docs = read(spark, data_dir, "documents")
-    cache = f"{checkpoint_dir(spark).rstrip('/')}/token-counts"
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir") or checkpoint_dir(spark)
+    cache = cache or f"{shared.rstrip('/')}/token-counts"
     counts = token_counts.count_tokens(docs, tokenizer_file("word_bpe_49k.json"), cache, drops_white_space=True)
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
@@ -151,14 +156,21 @@ def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose text is in a language of the corpus; all with letters if none has a language to learn from."""
+    """Documents whose text is in a language of the corpus; all with letters if none has a language to learn from.
+
+    Null texts and those without a letter go.  Null ids and repeated rows are
+    judged by their texts like all others.
+    """
     prepare(spark)
     model = language_id.learn(docs.filter(~held_out(F.col("doc_id"))), find_least=True)
     return docs.filter(model.knows(F.col("text")))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose quality score is high enough."""
+    """Documents whose quality score is high enough.
+
+    Null texts are scored as empty ones.  Without labels to learn from, all stay.
+    """
     prepare(spark)
     labels = read(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     labels = quality_model.sample_labels(labels.filter(~held_out(F.col("doc_id"))))
@@ -169,12 +181,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest doc_id."""
+    """One document of each group of near-duplicates, the one with the smallest doc_id.
+
+    Null ids come last.  Null texts and those without words all stay.
+    """
     prepare(spark)
     return jaccard_join.one_of_each(docs)
 
 
 def pack_remaining(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Training sequences made of the documents that are left."""
+    """Training sequences made of the documents that are left; null texts count as empty."""
     prepare(spark)
     return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"))

@@ -18,51 +18,72 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DIMENSIONS = 1024
-#: Letter classes: the blank between words, a to z, and 13 shared by all other letters.
-CLASSES = 40
 UNKNOWN = "und"
 #: Share of the learned documents that may score less than the least score of a known language.
 LOWEST = 0.001
+#: Scores of texts that share no triple with a language scatter around 0; hardly any reaches this.
+CHANCE = 3 / DIMENSIONS**0.5
+#: Triples whose vectors a worker keeps.
+KEPT_TRIPLES = 1 << 16
 
 
 @lru_cache(maxsize=1)
-def letter_classes() -> np.ndarray:
-    """Class of every code point below U+10000; 0 for all that are no letters."""
-    table = np.zeros(0x10000, "u1")
-    for code in range(0x10000):
-        if chr(code).isalpha():
-            small = ord(chr(code).lower()[0])
-            table[code] = small - 96 if 97 <= small <= 122 else 27 + small * 7 % 13
+def small_letters() -> np.ndarray:
+    """The small letter of every code point; 0 for all that are no letters."""
+    table = np.zeros(0x110000, "i8")
+    for code in range(0x110000):
+        if (letter := chr(code)).isalpha():
+            table[code] = ord(letter.lower()[0])
     return table
 
 
+@lru_cache(maxsize=1 << 16)
+def letter_vector(code: int) -> np.ndarray:
+    """The vector of +1 and -1 of a code point, the same on every worker; 0 is the blank between words."""
+    return np.random.default_rng([7, code]).choice(np.array([-1, 1], "i1"), DIMENSIONS)
+
+
+class TripleVectors:
+    """Vectors of letter triples, each the product of its permuted letters, made on first use."""
+
+    def __init__(self):
+        self.rows: dict[int, int] = {}
+        self.table = np.zeros((KEPT_TRIPLES, DIMENSIONS), "i1")
+
+    def bundle(self, triples: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Sum of the vectors of the triples, each taken ``counts`` times."""
+        total = np.zeros(DIMENSIONS, "f4")
+        for start in range(0, len(triples), KEPT_TRIPLES // 2):
+            some = triples[start:start + KEPT_TRIPLES // 2].tolist()
+            if len(self.rows) + len(some) > KEPT_TRIPLES:
+                self.rows.clear()
+            total += counts[start:start + len(some)].astype("f4") @ self.table[[*map(self._row, some)]].astype("f4")
+        return total
+
+    def _row(self, triple: int) -> int:
+        row = self.rows.get(triple)
+        if row is None:
+            row = self.rows[triple] = len(self.rows)
+            first, second, third = (letter_vector(triple >> shift & 0x1FFFFF) for shift in (42, 21, 0))
+            self.table[row] = np.roll(first, 2) * np.roll(second, 1) * third
+        return row
+
+
 @lru_cache(maxsize=1)
-def triple_vectors() -> np.ndarray:
-    """One row of +1 and -1 for each triple of letter classes."""
-    letters = np.random.default_rng(7).choice(np.array([-1, 1], "i1"), (CLASSES, DIMENSIONS))
-    first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
-    pairs = (first[:, None] * second[None]).reshape(-1, 1, DIMENSIONS)
-    return (pairs * letters[None]).reshape(-1, DIMENSIONS)
+def triple_vectors() -> TripleVectors:
+    return TripleVectors()
 
 
 def document_vector(text: str | None) -> np.ndarray | None:
     """Unit vector of a text, or None if it has no letter."""
-    codes = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), "<u4")
-    if (high := codes >= 0x10000).any():
-        # letters above the table share a class, all else is like a blank
-        distinct, place = np.unique(codes[high], return_inverse=True)
-        codes = codes.copy()
-        codes[high] = np.array([0x4E00 if chr(c).isalpha() else 0x20 for c in distinct], "u4")[place]
-    letters = letter_classes()[codes].astype("i4")
+    letters = small_letters()[np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), "<u4")]
     if not letters.any():
         return None
     # one blank for each stretch of other characters
     letters = np.concatenate([[0], letters, [0]])
     letters = letters[(letters > 0) | np.append(True, letters[:-1] > 0)]
-    triples = (letters[:-2] * CLASSES + letters[1:-1]) * CLASSES + letters[2:]
-    counts = np.bincount(triples, minlength=1)
-    seen = np.flatnonzero(counts)
-    vector = counts[seen].astype("f4") @ triple_vectors()[seen].astype("f4")
+    triples, counts = np.unique(letters[:-2] << 42 | letters[1:-1] << 21 | letters[2:], return_counts=True)
+    vector = triple_vectors().bundle(triples, counts)
     return vector / max(float(np.linalg.norm(vector)), 1e-9)
 
 
@@ -113,7 +134,8 @@ def _least_score(rows: DataFrame, sums: dict[str, np.ndarray]) -> float:
     """Score that all but a share of ``LOWEST`` of the learned documents reach.
 
     Each document is compared with the others of its language.  Too few
-    documents to tell such a share lower the score in proportion.
+    documents to tell such a share lower the score in proportion, but not to
+    where texts in other languages get by chance.
     """
 
     def score(batches):
@@ -127,20 +149,20 @@ def _least_score(rows: DataFrame, sums: dict[str, np.ndarray]) -> float:
 
     low = rows.mapInPandas(score, "score double").agg(F.count("*").alias("n"), F.percentile_approx("score", LOWEST, 100_000).alias("score"))
     found = low.first()
-    return max(0.0, found["score"] or 0.0) * min(1.0, found["n"] * LOWEST)
+    return max(CHANCE, (found["score"] or 0.0) * min(1.0, found["n"] * LOWEST))
 
 
-def learn(docs: DataFrame, docs_per_language: int = 2000, max_languages: int = 1000, find_least: bool = False) -> Prototypes:
+def learn(docs: DataFrame, docs_per_language: int = 2000, find_least: bool = False) -> Prototypes:
     """Prototypes from a sample of the rows of ``docs`` with a ``lang`` and a ``text``.
 
-    The sample holds about ``docs_per_language`` rows of each of the
-    ``max_languages`` most frequent languages, chosen by a hash of the text.
+    The sample holds about ``docs_per_language`` rows of each language, or all
+    if it has fewer, chosen by a hash of the text.
     Bundles are summed where the rows are; one vector per language and task
     reaches the driver, from at most 8 tasks.  ``find_least`` reads the sample
     once more for the least score of a text in a known language.
     """
     known = docs.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text")).dropna()
-    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    sizes = known.groupBy("lang").count().collect()
     if not sizes:
         return Prototypes([], np.zeros((0, DIMENSIONS), "f4"))
     share = F.create_map(*(F.lit(x) for r in sizes for x in (r["lang"], min(1.0, docs_per_language / r["count"]))))

@@ -3,8 +3,8 @@
 A count depends only on the text and the tokenizer, so it is kept under the
 digest of both.  A run joins its documents to the stored counts, encodes one
 document for each digest that has none, appends those counts and joins again.
-Only narrow rows take part in the digest joins; texts move once, and only
-those that must be encoded are tokenized.
+Only ids and digests are joined.  Texts never move: a table of bits tells where
+they lie which of them are to be encoded.
 
 One job at a time may append to a cache folder; readers need no care.  After
 an interrupted append the missing digests are counted by the next run.
@@ -20,7 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import PieceCache
+from tidemark.llm.common import PieceCache, among, stored
 
 CACHE_SCHEMA = "digest binary, n_tokens long"
 
@@ -86,9 +86,10 @@ def count_tokens(
         number = _counter(tokenizer_path, drops_white_space)
         return pd.Series([number(t) for t in texts], dtype="int64")
 
-    texts = docs.select(F.col(id_col).alias("id"), digest.alias("digest"), content.alias("content"))
-    is_first = F.col("id").eqNullSafe(F.col("first_id")) & (F.col("digest") == F.col("missing"))
-    new = texts.join(missing.hint("shuffle_hash"), is_first, "left_semi").select("digest", count("content").alias("n_tokens"))
-    # the same row may be there twice under one id
-    new.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")).write.mode("append").parquet(path)
+    missing = stored(missing.select(F.xxhash64("first_id", "missing").alias("key")), "missing-counts")
+    if missing.limit(1).count():
+        wanted = among(missing)(F.xxhash64(F.col(id_col), digest))
+        new = docs.filter(wanted).select(digest.alias("digest"), count(content).alias("n_tokens"))
+        # rows may repeat, and a few texts are encoded without need
+        new.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")).write.mode("append").parquet(path)
     return rows.join(_stored(spark, path), "digest").select(F.col("id").alias(id_col), "n_bytes", "n_tokens")

@@ -23,14 +23,14 @@ UNKNOWN = "und"
 LOWEST = 0.001
 #: Scores of texts that share no triple with a language scatter around 0; hardly any reaches this.
 CHANCE = 3 / DIMENSIONS**0.5
-#: Triples whose vectors a worker keeps.
-KEPT_TRIPLES = 1 << 16
+#: Triples whose vectors a worker keeps, and how many it adds up at once.
+KEPT_TRIPLES, BLOCK = 1 << 14, 1 << 11
 
 
 @lru_cache(maxsize=1)
 def small_letters() -> np.ndarray:
     """The small letter of every code point; 0 for all that are no letters."""
-    table = np.zeros(0x110000, "i8")
+    table = np.zeros(0x110000, "i4")
     for code in range(0x110000):
         if (letter := chr(code)).isalpha():
             table[code] = ord(letter.lower()[0])
@@ -53,8 +53,8 @@ class TripleVectors:
     def bundle(self, triples: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Sum of the vectors of the triples, each taken ``counts`` times."""
         total = np.zeros(DIMENSIONS, "f4")
-        for start in range(0, len(triples), KEPT_TRIPLES // 2):
-            some = triples[start:start + KEPT_TRIPLES // 2].tolist()
+        for start in range(0, len(triples), BLOCK):
+            some = triples[start:start + BLOCK].tolist()
             if len(self.rows) + len(some) > KEPT_TRIPLES:
                 self.rows.clear()
             total += counts[start:start + len(some)].astype("f4") @ self.table[[*map(self._row, some)]].astype("f4")
@@ -76,7 +76,7 @@ def triple_vectors() -> TripleVectors:
 
 def document_vector(text: str | None) -> np.ndarray | None:
     """Unit vector of a text, or None if it has no letter."""
-    letters = small_letters()[np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), "<u4")]
+    letters = small_letters()[np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), "<u4")].astype("i8")
     if not letters.any():
         return None
     # one blank for each stretch of other characters

@@ -114,3 +114,15 @@ def test_packing_keeps_every_token_once(spark):
 
 def test_packing_of_no_documents(spark):
     assert packing.pack(frame(spark, []), common.tokenizer_file("byte_bpe_50k.json")).count() == 0
+
+
+def test_new_texts_beside_many_counted_ones(spark, scratch):
+    """A full cache, some new texts: every row gets one count, and no digest is stored twice."""
+    common.prepare(spark)
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text number "), F.col("id").cast("string")).alias("text"))
+    path = common.tokenizer_file("word_bpe_49k.json")
+    for some in (docs.filter("doc_id < 3000"), docs, docs.unionByName(docs.limit(5))):
+        counts = token_counts.count_tokens(some, path, scratch, drops_white_space=True)
+        assert counts.count() == some.count()
+    cached = spark.read.parquet(f"{scratch}/*")
+    assert cached.count() == cached.select("digest").distinct().count() == 6000

@@ -41,28 +41,31 @@ def stored(table: DataFrame, name: str) -> DataFrame:
 MARKS = 1 << 28
 
 
-def among(keys: DataFrame) -> Callable[[Column], Column]:
-    """Condition on a hash that holds for all ``keys``, a table of one column of hashes, and for few others.
+class Among:
+    """Tells which hashes are, almost surely, among the ``keys``, a table of one column of hashes.
 
-    A table of bits, 16 for each key and at most ``MARKS``, tells them.  Spark
-    sets the bits.  It spares moving texts that are not needed; where too many
-    keys fill the table, more texts pass.
+    A table of bits, 16 for each key and at most ``MARKS``, holds them.  Spark
+    sets the bits.  No key is missed; others pass now and then, and more of them
+    where too many keys fill the table.  It spares moving texts.
     """
-    bits = min(MARKS, 1 << max(15, (16 * keys.count()).bit_length()))
-    number = lambda key: F.pmod(key, F.lit(bits)) + 1
-    mark = number(F.col(keys.columns[0]))
-    blocks = keys.groupBy(F.bitmap_bucket_number(mark).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("bits"))
-    table = np.zeros((bits >> 15, 4096), "u1")
-    for block, part in blocks.toPandas().itertuples(index=False):
-        table[block - 1] = np.frombuffer(part, "u1")
-    shared = keys.sparkSession.sparkContext.broadcast(table.ravel())
-
-    @F.pandas_udf("boolean")
-    def marked(numbers: pd.Series) -> pd.Series:
-        n = numbers.to_numpy() - 1
-        return pd.Series((shared.value[n >> 3] >> (n & 7) & 1).astype(bool))
-
-    return lambda key: marked(number(key))
+
+    def __init__(self, keys: DataFrame):
+        self.size = min(MARKS, 1 << max(15, (16 * keys.count()).bit_length()))
+        mark = self.place(F.col(keys.columns[0]))
+        blocks = keys.groupBy(F.bitmap_bucket_number(mark).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("bits"))
+        table = np.zeros((self.size >> 15, 4096), "u1")
+        for block, part in blocks.toPandas().itertuples(index=False):
+            table[block - 1] = np.frombuffer(part, "u1")
+        self.bits = keys.sparkSession.sparkContext.broadcast(table.ravel())
+
+    def place(self, key: Column) -> Column:
+        """Place of a hash in the table, from 1."""
+        return F.pmod(key, F.lit(self.size)) + 1
+
+    def test(self) -> Callable[[pd.Series], np.ndarray]:
+        """Function for workers from places to whether their bits are set."""
+        bits = self.bits
+        return lambda places: (bits.value[(places - 1) >> 3] >> ((places - 1) & 7) & 1).astype(bool)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import among, stored
+from tidemark.llm.common import Among, stored
 from tidemark.llm.components import connected_components
 
 WORDS = 5
@@ -81,16 +81,20 @@ def _profile(text: Column, frequent) -> Column:
     return run(text)
 
 
-def _sets(docs: DataFrame) -> DataFrame:
-    """Digest and n-gram hashes of each text that is not null."""
+def _sets(docs: DataFrame, wanted: Among | None = None) -> DataFrame:
+    """Digest and n-gram hashes of each text that is not null, or of those with a ``wanted`` doc_id and a few more."""
+    place = wanted.place(F.xxhash64("doc_id")) if wanted else F.lit(1).cast("long")
+    test = wanted.test() if wanted else lambda places: np.ones(len(places), bool)
 
     def run(batches):
         for batch in batches:
-            sets = [shingles(t) for t in batch["text"] if t is not None]
+            # tested here, because a condition of its own would need a second worker for each task
+            texts = batch["text"][test(batch["place"].to_numpy())]
+            sets = [shingles(t) for t in texts if t is not None]
             digests = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
             yield pd.DataFrame({"digest": digests, "shingles": [s.view("i8") for s in sets]}, dtype="object")
 
-    return docs.select("text").mapInPandas(run, "digest binary, shingles array<long>")
+    return docs.select("text", place.alias("place")).mapInPandas(run, "digest binary, shingles array<long>")
 
 
 def _frequent(docs: DataFrame) -> np.ndarray:
@@ -258,8 +262,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
     )
     possible = known.select("entity", "digest", "first_id").join(_candidates(known), "entity", "left_semi")
     possible = stored(possible, "jaccard-candidates")
-    wanted = among(possible.select(F.xxhash64("first_id")))
-    sets = _sets(docs.filter(wanted(F.xxhash64("doc_id")))).join(possible, "digest").select("entity", "shingles")
+    sets = _sets(docs, Among(possible.select(F.xxhash64("first_id")))).join(possible, "digest").select("entity", "shingles")
     component = connected_components(_links(stored(sets.dropDuplicates(["entity"]), "jaccard-sets")))
     named = component.join(known.select("entity", "digest", "first_id"), F.col("node") == F.col("entity"))
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))

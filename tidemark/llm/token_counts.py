@@ -20,7 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import PieceCache, among, stored
+from tidemark.llm.common import Among, PieceCache, stored
 
 CACHE_SCHEMA = "digest binary, n_tokens long"
 
@@ -88,8 +88,13 @@ def count_tokens(
 
     missing = stored(missing.select(F.xxhash64("first_id", "missing").alias("key")), "missing-counts")
     if missing.limit(1).count():
-        wanted = among(missing)(F.xxhash64(F.col(id_col), digest))
-        new = docs.filter(wanted).select(digest.alias("digest"), count(content).alias("n_tokens"))
-        # rows may repeat, and a few texts are encoded without need
-        new.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")).write.mode("append").parquet(path)
-    return rows.join(_stored(spark, path), "digest").select(F.col("id").alias(id_col), "n_bytes", "n_tokens")
+        wanted = Among(missing)
+        test = F.pandas_udf(lambda places, check=wanted.test(): pd.Series(check(places.to_numpy())), "boolean")
+        some = docs.filter(test(wanted.place(F.xxhash64(F.col(id_col), digest))))
+        new = some.select(digest.alias("digest"), count(content).alias("n_tokens"))
+        # rows may repeat, and a few texts that have a count are encoded without need
+        new = new.groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
+        new.join(_stored(spark, path), "digest", "left_anti").write.mode("append").parquet(path)
+    # jobs that ran at the same time may have stored a count twice
+    counts = _stored(spark, path).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
+    return rows.join(counts, "digest").select(F.col("id").alias(id_col), "n_bytes", "n_tokens")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from tidemark.session import prepare_session, scratch_path
 from tidemark.sources.tables import table_path
 
-#: Most bytes and rows per Arrow batch: documents can be long, and a task holds a batch in memory.
-BATCH_BYTES, BATCH_ROWS = str(16 << 20), "4096"
+#: Most bytes and rows per Arrow batch: documents can be long, and a task holds a batch in memory several times.
+BATCH_BYTES, BATCH_ROWS = str(4 << 20), "1024"
 
 
 def prepare(spark: SparkSession) -> None:
@@ -78,6 +79,15 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@lru_cache(maxsize=1)
+def resident(kind: type, *args):
+    """``kind(*args)``, made once per worker process.
+
+    Workers outlive a job; the tables of one operator make room for those of the next.
+    """
+    return kind(*args)
+
+
 class PieceCache(dict):
     """Results for pieces of text, computed on first use and kept by the worker.
 

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.common import resident
+
 DIMENSIONS = 1024
 UNKNOWN = "und"
 #: Share of the learned documents that may score less than the least score of a known language.
@@ -27,7 +29,6 @@ CHANCE = 3 / DIMENSIONS**0.5
 KEPT_TRIPLES, BLOCK = 1 << 14, 1 << 11
 
 
-@lru_cache(maxsize=1)
 def small_letters() -> np.ndarray:
     """The small letter of every code point; 0 for all that are no letters."""
     table = np.zeros(0x110000, "i4")
@@ -47,6 +48,7 @@ class TripleVectors:
     """Vectors of letter triples, each the product of its permuted letters, made on first use."""
 
     def __init__(self):
+        self.letters = small_letters()
         self.rows: dict[int, int] = {}
         self.table = np.zeros((KEPT_TRIPLES, DIMENSIONS), "i1")
 
@@ -69,21 +71,17 @@ class TripleVectors:
         return row
 
 
-@lru_cache(maxsize=1)
-def triple_vectors() -> TripleVectors:
-    return TripleVectors()
-
-
 def document_vector(text: str | None) -> np.ndarray | None:
     """Unit vector of a text, or None if it has no letter."""
-    letters = small_letters()[np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), "<u4")].astype("i8")
+    vectors = resident(TripleVectors)
+    letters = vectors.letters[np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), "<u4")].astype("i8")
     if not letters.any():
         return None
     # one blank for each stretch of other characters
     letters = np.concatenate([[0], letters, [0]])
     letters = letters[(letters > 0) | np.append(True, letters[:-1] > 0)]
     triples, counts = np.unique(letters[:-2] << 42 | letters[1:-1] << 21 | letters[2:], return_counts=True)
-    vector = triple_vectors().bundle(triples, counts)
+    vector = vectors.bundle(triples, counts)
     return vector / max(float(np.linalg.norm(vector)), 1e-9)
 
 

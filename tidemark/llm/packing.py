@@ -15,7 +15,6 @@ import math
 import re
 import zlib
 from array import array
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.bpe import byte_symbols
-from tidemark.llm.common import PieceCache
+from tidemark.llm.common import PieceCache, resident
 from tidemark.session import scratch_path
 
 #: Pieces per group: enough for full bins, little memory.
@@ -83,12 +82,6 @@ class ByteBpe:
         return self._ids(first) + b"".join(ids)
 
 
-@lru_cache(maxsize=2)
-def load(path: str) -> ByteBpe:
-    """The vocabulary at ``path``, read once per worker process."""
-    return ByteBpe(path)
-
-
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
     """(start, length) of the pieces of a document of ``length`` tokens."""
     half = capacity // 2
@@ -105,7 +98,7 @@ def document_pieces(text: Column, tokenizer_path: str, capacity: int, end_id: in
 
     @F.pandas_udf(f"array<struct<{', '.join(f'{a}: {b}' for a, b in (x.split() for x in PIECE.split(', ')))}>>")
     def pieces(texts: pd.Series) -> pd.Series:
-        bpe, end, out = load(tokenizer_path), end_id.to_bytes(4, "little"), []
+        bpe, end, out = resident(ByteBpe, tokenizer_path), end_id.to_bytes(4, "little"), []
         for t in texts:
             ids = memoryview(bpe.encode(t) + end)
             n = len(ids) // 4

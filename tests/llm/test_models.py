@@ -53,7 +53,19 @@ def test_rules_on_labelled_documents(spark):
     folder = os.path.join(data_root(), "sf0.1")
     rows = jobs.filter_by_rules(spark, folder).join(common.read(spark, folder, "labels"), "doc_id").filter("not base_failed")
     share = {r["quality"]: r["kept"] for r in rows.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
-    assert share[1] > 0.99 and share[0] < 0.5
+    assert share[1] > 0.99 and share[0] < 0.1
+
+
+def test_rules_follow_their_group(spark):
+    """Symbols that are usual in one source are unusual in another; copies do not narrow a range to nothing."""
+    common.prepare(spark)
+    text = lambda i, marks: " ".join(f"word{i * j % 997}" + "#" * (j <= marks) for j in range(1, 60 + i % 90))
+    rows = [(i, text(i, 20 + i % 20), "en", "code") for i in range(1, 301)] + [(1000 + i, text(i, i % 2), "en", "news") for i in range(1, 301)]
+    rows += [(2000, text(7, 30), "en", "code"), (2001, text(7, 30), "en", "news")]
+    rows += [(3000 + i, text(9, 0), "en", "copies") for i in range(300)] + [(4000, text(11, 1), "en", "copies")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    dropped = {r["doc_id"] for r in quality_rules.apply_rules(docs).filter("not kept").collect()}
+    assert dropped == {2001}
 
 
 def test_languages_of_held_out_documents(spark):

@@ -20,8 +20,12 @@ WHITE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-#: Ratio of a count to the words, and the least distance from the middle half that is out of range.
-RULES = {"n_symbols": 0.25, "n_repeat_words": 0.3, "word_chars": 1.5}
+#: Counts whose ratio to the words is judged.  A usual ratio lies within so many widths of the middle half of its group.
+RULES = {"n_symbols": 3, "n_repeat_words": 3, "word_chars": 5}
+#: Rules for which too low a ratio is unusual too.
+BOTH_SIDES = {"word_chars"}
+#: Where all documents are alike, ratios within about a sixth of the middle half are still usual.
+ALIKE = 0.16
 
 #: Groups with fewer documents take the thresholds of their language, languages with fewer those of all documents.
 LEAST_DOCS = 200
@@ -55,13 +59,18 @@ def counts(text: Column) -> Column:
     return run(text)
 
 
+def ratio(count: str) -> Column:
+    """Logarithm of a count to the words; one more is counted, so that texts without any have a ratio too."""
+    return F.ln(F.try_divide(F.col(count) + 1, "n_words"))
+
+
 def thresholds(stats: DataFrame) -> DataFrame:
     """Lowest and highest usual ratio of each rule per (lang, source) of ``stats``.
 
-    A range reaches from the middle half of the values by three times its
-    width, or by the rule's least distance if that is more.
+    A range reaches from the middle half of the group's values by a multiple of
+    its width.  Groups of much the same texts, such as many copies of one, have
+    next to no width; half of that of all documents is the least.
     """
-    ratio = lambda c: F.try_divide(c, "n_words")
     groups = stats.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(ratio(c)).alias(c) for c in RULES)
     )
@@ -71,11 +80,11 @@ def thresholds(stats: DataFrame) -> DataFrame:
     everything = stats.agg(*(F.kll_sketch_agg_double(ratio(c)).alias(f"all_{c}") for c in RULES))
     both = groups.join(languages, F.col("lang").eqNullSafe(F.col("of_lang"))).crossJoin(F.broadcast(everything))
     out = [F.col("lang").alias("of_lang"), F.col("source").alias("of_source")]
-    for c, least in RULES.items():
+    for c, widths in RULES.items():
         sketch = F.when(F.col("n") >= LEAST_DOCS, F.col(c)).when(F.col("lang_n") >= LEAST_DOCS, F.col(f"lang_{c}"))
         sketch = sketch.otherwise(F.col(f"all_{c}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        reach = F.greatest(3 * (high - low), F.lit(least))
+        low, high, all_low, all_high = (F.kll_sketch_get_quantile_double(s, F.lit(q)) for s in (sketch, F.col(f"all_{c}")) for q in (0.25, 0.75))
+        reach = F.greatest(widths * (high - low), widths * (all_high - all_low) / 2, F.lit(ALIKE))
         out += [(low - reach).alias(f"low_{c}"), (high + reach).alias(f"high_{c}")]
     return both.select(*out)
 
@@ -99,6 +108,8 @@ def apply_rules(docs: DataFrame) -> DataFrame:
     same = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
     usual = F.lit(True)
     for c in RULES:
-        usual &= F.try_divide(c, "n_words").between(F.col(f"low_{c}"), F.col(f"high_{c}"))
+        usual &= (F.col(c) == 0) | (ratio(c) <= F.col(f"high_{c}"))
+        if c in BOTH_SIDES:
+            usual &= ratio(c) >= F.col(f"low_{c}")
     kept = ~F.col("base_failed") & F.coalesce(usual, F.lit(False))
     return stats.join(limits, same, "left").select("doc_id", *COUNTS, "base_failed", kept.alias("kept"))

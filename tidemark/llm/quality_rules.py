@@ -24,7 +24,7 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 RULES = {"n_symbols": 3, "n_repeat_words": 3, "word_chars": 5}
 #: Rules for which too low a ratio is unusual too.
 BOTH_SIDES = {"word_chars"}
-#: Where all documents are alike, ratios within about a sixth of the middle half are still usual.
+#: Groups whose range reaches less far, about a sixth, hold texts that are all alike.
 ALIKE = 0.16
 
 #: Groups with fewer documents take the thresholds of their language, languages with fewer those of all documents.
@@ -69,7 +69,7 @@ def thresholds(stats: DataFrame) -> DataFrame:
 
     A range reaches from the middle half of the group's values by a multiple of
     its width.  Groups of much the same texts, such as many copies of one, have
-    next to no width; half of that of all documents is the least.
+    next to no width and take half of that of all documents.
     """
     groups = stats.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(ratio(c)).alias(c) for c in RULES)
@@ -84,7 +84,8 @@ def thresholds(stats: DataFrame) -> DataFrame:
         sketch = F.when(F.col("n") >= LEAST_DOCS, F.col(c)).when(F.col("lang_n") >= LEAST_DOCS, F.col(f"lang_{c}"))
         sketch = sketch.otherwise(F.col(f"all_{c}"))
         low, high, all_low, all_high = (F.kll_sketch_get_quantile_double(s, F.lit(q)) for s in (sketch, F.col(f"all_{c}")) for q in (0.25, 0.75))
-        reach = F.greatest(widths * (high - low), widths * (all_high - all_low) / 2, F.lit(ALIKE))
+        own, common = widths * (high - low), widths * (all_high - all_low) / 2
+        reach = F.when(own >= ALIKE, own).otherwise(F.greatest(common, F.lit(ALIKE)))
         out += [(low - reach).alias(f"low_{c}"), (high + reach).alias(f"high_{c}")]
     return both.select(*out)
 

@@ -15,13 +15,13 @@ import math
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 import tokenizers
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.bpe import byte_symbols
@@ -93,24 +93,19 @@ def cut(length: int, capacity: int) -> list[tuple[int, int]]:
     return pieces + ([(start, length - start)] if length > start else [])
 
 
-def document_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0) -> DataFrame:
-    """The pieces of each row (doc, text) of ``docs``, whose ids end with ``end_id``."""
+def document_pieces(text: Column, tokenizer_path: str, capacity: int, end_id: int = 0) -> Column:
+    """Array of the pieces of a document, whose ids end with ``end_id``."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, end = resident(ByteBpe, tokenizer_path), end_id.to_bytes(4, "little")
-        for batch in batches:
-            rows, pieces = [], []
-            for row, text in enumerate(batch["text"].to_pylist()):
-                ids = memoryview(bpe.encode(text) + end)
-                n = len(ids) // 4
-                for start, length in cut(n, capacity):
-                    rows.append(row)
-                    pieces.append((start, length, zlib.crc32(ids[4 * start:4 * (start + length)]), n))
-            columns = np.array(pieces, "i8").reshape(-1, 4).T
-            found = [batch["doc"].take(pa.array(rows, "int64")), *map(pa.array, columns)]
-            yield pa.RecordBatch.from_arrays(found, ["doc", "start", "length", "ids_crc32", "doc_tokens"])
+    @F.pandas_udf(f"array<struct<{', '.join(f'{a}: {b}' for a, b in (x.split() for x in PIECE.split(', ')))}>>")
+    def pieces(texts: pd.Series) -> pd.Series:
+        bpe, end, out = resident(ByteBpe, tokenizer_path), end_id.to_bytes(4, "little"), []
+        for t in texts:
+            ids = memoryview(bpe.encode(t) + end)
+            n = len(ids) // 4
+            out.append([(s, k, zlib.crc32(ids[4 * s:4 * (s + k)]), n) for s, k in cut(n, capacity)])
+        return pd.Series(out)
 
-    return docs.mapInArrow(run, f"doc {dict(docs.dtypes)['doc']}, {PIECE}")
+    return pieces(text)
 
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -155,8 +150,9 @@ def pack(
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "packing-pieces")
-    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
-    document_pieces(texts, tokenizer_path, capacity).write.parquet(path)
+    docs.select(
+        F.col(id_col).alias("doc"), F.explode(document_pieces(F.col(text_col), tokenizer_path, capacity)).alias("piece")
+    ).select("doc", "piece.*").write.parquet(path)
     pieces = spark.read.parquet(path)
     groups = max(1, math.ceil(pieces.count() / GROUP_PIECES))
     # the checksum tells apart rows that repeat an id

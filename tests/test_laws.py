@@ -119,3 +119,13 @@ def test_range_join_pairs_exactly_the_points_in_range(spark, points, ranges, bit
         (n, p) for n, (s, lo, hi) in enumerate(ranges) for (ps_, p) in set(points) if ps_ == s and lo < p <= hi
     )
     assert got == want
+
+
+def test_range_join_sends_no_copied_rows_to_every_executor(spark):
+    from tidemark.operators.range_join import range_join
+
+    points = spark.createDataFrame([("s", 5)], "scope string, id long")
+    ranges = spark.createDataFrame([("s", 0, 800)], "scope string, lo long, hi long")
+    joined = range_join(points, ranges, ["scope"], "id", "lo", "hi", 800)
+    assert joined.count() == 1
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()

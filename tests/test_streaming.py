@@ -7,11 +7,13 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import rows_of
 from tidemark.plans import ingest, log_views, streams, sync, writers
 from tidemark.plans.params import max_id
 from tidemark.sources.tables import read_log
+from tidemark.streaming.runner import read_batches
 
 
 def _split(table_path: str, out_dir: str, order_col: str, parts: int, shuffle: bool):
@@ -177,3 +179,11 @@ def test_log_stream_ingest_drops_repeats_and_quarantines_conflicts(spark):
     assert sorted((r["id"], r["reason"]) for r in quarantine.collect()) == [
         (2, "conflicting_id"), (4, "null_required")
     ]
+
+
+def test_first_rows_are_not_compared_with_stored_ones(spark, scratch):
+    rows = spark.range(5).withColumn("value", F.lit("x"))
+    stored = read_batches(spark, f"{scratch}/none", rows.schema)
+    joined = rows.join(stored.withColumnRenamed("value", "known"), "id", "left")
+    assert joined.count() == 5
+    assert "Join" not in joined._jdf.queryExecution().optimizedPlan().toString()

@@ -14,6 +14,8 @@ so ``app`` itself stays an ordinary column and round-trips byte for byte.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,13 +45,17 @@ def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, bad
 
 
-def settle_ids(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(one row per consistent id, all rows of ids whose rows differ + reason)."""
+def settle_ids(valid: DataFrame, store: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> tuple[DataFrame, DataFrame]:
+    """(one row per consistent id, all rows of ids whose rows differ + reason).
+
+    ``store`` may keep rows that are used more than once.  Spark then knows how
+    few ids have rows that differ, and needs no shuffle to find these rows.
+    """
     row = F.struct(*[F.col(c) for c in LOG_COLUMNS])
     per_id = valid.groupBy("id").agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
-    same = F.col("lo").eqNullSafe(F.col("hi"))
-    accepted = per_id.where(same).select("lo.*")
-    conflicting = per_id.where(~same).select("id")
+    per_id = store(per_id.select("lo.*", F.col("lo").eqNullSafe(F.col("hi")).alias("same")))
+    accepted = per_id.where("same")
+    conflicting = store(per_id.where("not same").select("id"))
     quarantined = valid.join(conflicting, on="id", how="left_semi").select(
         *LOG_COLUMNS, F.lit("conflicting_id").alias("reason")
     )

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tidemark.operators import ingest as ig
 from tidemark.plans.streams import _where
+from tidemark.plans.sync import materialise
 from tidemark.sources.tables import LOG_COLUMNS, LOG_SCHEMA, read_log, table_path
 from tidemark.streaming.runner import file_stream, read_batches, run_to_end, write_batch
 
@@ -69,8 +70,7 @@ def ingest_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid, bad = ig.split_valid(batch)
-        settled, conflicting = ig.settle_ids(valid)
-        settled = settled.checkpoint(eager=True)
+        settled, conflicting = ig.settle_ids(valid, materialise)
         block = F.shiftright(F.col("id"), ID_BLOCK_BITS)
         # The distinct id blocks of one micro-batch: a short list of numbers.
         blocks = [r[0] for r in settled.select(block.alias("b")).distinct().collect()]

@@ -228,3 +228,13 @@ def test_long_app_names_can_be_stored(spark):
     rows = [(1, "u", "a" * 300, "k", None, None), (2, "u", "b", "k", None, None), (3, None, None, "k", None, None)]
     path = buckets.write_rows(spark.createDataFrame(rows, LOG_SCHEMA), _root(), 16)
     assert {r["app"] for r in buckets.scan(spark, [path]).select("app").collect()} == {"a" * 300, "b", None}
+
+
+def test_only_repeated_rows_are_shuffled_to_keep_copies_once(spark):
+    # made-up log rows: two copies of one row, one row that has none, and rows without an id
+    rows = [(1, "a"), (1, "a"), (2, "b"), (None, "c"), (None, "c")]
+    log = spark.createDataFrame(rows, "id long, key string")
+    kept = wr._copies_once(log)
+    assert sorted(map(tuple, kept.collect()), key=repr) == [(1, "a"), (2, "b"), (None, "c")]
+    single = wr._copies_once(spark.range(5)).where("id < 9")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in single

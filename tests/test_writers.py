@@ -209,6 +209,15 @@ def test_retention_rewrites_only_what_it_changes(spark, sf0001):
     assert not done["tables"]["appended"]
 
 
+def test_a_log_is_first_stored_without_a_shuffle(spark):
+    rows = spark.range(0, 400, 1, 8).selectExpr("id", "'u' || id % 50 AS user_id", "'a' AS app", "'k' AS key", "'1' AS value", "now() AS ts")
+    root = _root()
+    path = buckets.write_rows(rows, root, 16, tasks=2)
+    files = [len([f for f in os.listdir(f"{path}/{b}") if f.endswith(".parquet")]) for b in os.listdir(path) if b.startswith("bucket=")]
+    assert max(files) == 2 and ids_of(buckets.scan(spark, [path])) == set(range(400))
+    assert buckets.direct_tasks(10**8, 32) and not buckets.direct_tasks(10**10, 4096), "not if there would be too many files"
+
+
 def test_one_scope_is_read_without_others(spark, sf0001):
     root = _root()
     tables = wr.open_tables(spark, sf0001, root)["tables"]

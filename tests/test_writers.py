@@ -1,6 +1,7 @@
 """Jobs that write: outputs, manifests, high-water marks and reruns."""
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -12,7 +13,8 @@ from tidemark.plans.params import max_id
 from tidemark.sources.tables import LOG_SCHEMA, read_log, read_table
 from tidemark.plans import writers as wr
 from tidemark.operators import retention
-from tidemark.plans.sync import materialise
+from tidemark.plans.sync import materialise, prepare_batch
+from tidemark.session import groups_in_order
 from tidemark.sources import buckets, managed
 
 
@@ -218,6 +220,12 @@ def test_a_log_is_first_stored_without_a_shuffle(spark):
     assert buckets.direct_tasks(10**8, 32) and not buckets.direct_tasks(10**10, 4096), "not if there would be too many files"
 
 
+def test_tasks_that_store_a_log_sort_no_more_rows_when_it_grows():
+    for rows in (10**5, 10**7, 10**8, 2 * 10**8, 10**9):
+        tasks = buckets.direct_tasks(rows, buckets.bucket_count(rows))
+        assert not tasks or rows / tasks <= buckets.DIRECT_ROWS
+
+
 def test_one_scope_is_read_without_others(spark, sf0001):
     root = _root()
     tables = wr.open_tables(spark, sf0001, root)["tables"]
@@ -247,3 +255,24 @@ def test_only_repeated_rows_are_shuffled_to_keep_copies_once(spark):
     assert sorted(map(tuple, kept.collect()), key=repr) == [(1, "a"), (2, "b"), (None, "c")]
     single = wr._copies_once(spark.range(5)).where("id < 9")._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in single
+
+
+def test_many_repeated_rows_do_not_shuffle_the_others(spark):
+    # made-up log rows, a third of them twice; Spark may not send any table to all executors on its own
+    log = spark.range(1000).selectExpr("id % 750 AS id", "id % 750 AS key")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = wr._copies_once(log)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["id"] for r in kept.collect()) == list(range(750))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan
+
+
+def test_answers_to_busy_clients_are_put_together_one_request_at_a_time(spark, sf0001):
+    batch = prepare_batch(spark, read_log(spark, sf0001), read_table(spark, sf0001, "sync_requests"))
+    with groups_in_order(spark):
+        plan = batch.responses._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortAggregate\(key=\[req_seq#\d+L\], functions=\[collect_list", plan)
+    assert spark.conf.get("spark.sql.execution.replaceHashWithSortAgg") == "false"

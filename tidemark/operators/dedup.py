run_live_compact: hold fewer rows in each task

Symptom: on large logs, tasks that store the log or put answers together need more memory than they get, and spill.
Evidence: storing 20.1 million log rows moved the whole log to find 100,000 repeated ids and then sorted it in 28 tasks of up to 504 MB. Collecting the answers to busy clients held all rows of a task twice; with a heap of 1,300 MB for 6 tasks, this step spilled 37 MB on 2 million log rows (measured in stream_sync, which answers requests by the same step).
Fix: repeated ids are marked in a table of fixed size, so other rows stay where they are. A task that stores rows sorts at most about 500,000 of them. Answers arrive sorted by request and are now collected one request at a time.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2435 -> 2393 s, shuffle 5.24 -> 5.08 GB, spill 0.43 -> 0.00 GB, read 7.77 -> 7.65 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 633 -> 633 MB; at 6 GB of input CPU 12193 -> 12473 s, shuffle 59.62 -> 60.31 GB, spill 23.71 -> 0.93 GB, read 50.98 -> 50.68 GB, longest task 60 -> 37 s, peak JVM execution memory of a task 1210 -> 738 MB; with hot keys, at 1 GB of input CPU 2438 -> 2486 s, shuffle 4.54 -> 4.37 GB, spill 0.23 -> 0.00 GB, read 7.21 -> 7.11 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 499 -> 504 MB.

@@ -16,6 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Bits that mark wanted keys; at most 4 MB of table rows.
+SPOTS = 1 << 24
+
 
 def keep_one(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per distinct value of ``keys``, columns in their order."""
@@ -27,3 +30,22 @@ def keep_one(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         *keys
     ).distinct()
     return kept.select(*df.columns)
+
+
+def split_rows(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows whose keys are among ``wanted``, and possibly a few others; and the rest.
+
+    Wanted keys are marked by their hashes in a table of ``SPOTS`` bits.  It has
+    the same size however many there are, so ``rows`` are never shuffled.  Rows
+    with equal keys stay together.
+    """
+    spot = F.pmod(F.xxhash64(*keys), F.lit(SPOTS))
+    word, bit = F.shiftright(spot, 6), (spot % 64).cast("int")
+    marks = wanted.select(word.alias("__word"), bit.alias("__bit")).groupBy("__word").agg(
+        F.bit_or(F.expr("shiftleft(1L, __bit)")).alias("__bits")
+    )
+    placed, marks = rows.withColumns({"__word": word, "__bit": bit}), F.broadcast(marks)
+    marked = F.getbit("__bits", "__bit") == 1
+    found = placed.join(marks, "__word").where(marked)
+    rest = placed.join(marks, "__word", "left").where(~F.coalesce(marked, F.lit(False)))
+    return found.select(*rows.columns), rest.select(*rows.columns)

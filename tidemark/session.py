@@ -17,6 +17,8 @@ import os
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -67,6 +69,23 @@ def prepare_session(spark: SparkSession) -> None:
     _ship_package(spark)
 
 
+SORTED_GROUPS_KEY = "spark.sql.execution.replaceHashWithSortAgg"
+
+
+@contextmanager
+def groups_in_order(spark: SparkSession) -> Iterator[None]:
+    """Within this block, jobs take rows that arrive sorted by their group one group at a time.
+
+    When lists are collected, Spark would otherwise hold all rows of a task, twice.
+    """
+    before = spark.conf.get(SORTED_GROUPS_KEY)
+    spark.conf.set(SORTED_GROUPS_KEY, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SORTED_GROUPS_KEY, before)
+
+
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     sc = spark.sparkContext
     current = sc.getCheckpointDir()

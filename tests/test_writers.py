@@ -13,7 +13,8 @@ from tidemark.plans.params import max_id
 from tidemark.sources.tables import LOG_SCHEMA, read_log, read_table
 from tidemark.plans import writers as wr
 from tidemark.operators import retention
-from tidemark.plans.sync import materialise, prepare_batch
+from tidemark.operators.sync import answer_rows
+from tidemark.plans.sync import materialise, number_requests, prepare_batch
 from tidemark.session import groups_in_order
 from tidemark.sources import buckets, managed
 
@@ -276,3 +277,11 @@ def test_answers_to_busy_clients_are_put_together_one_request_at_a_time(spark, s
         plan = batch.responses._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"SortAggregate\(key=\[req_seq#\d+L\], functions=\[collect_list", plan)
     assert spark.conf.get("spark.sql.execution.replaceHashWithSortAgg") == "false"
+
+
+def test_versions_for_busy_clients_are_set_aside_once(spark, sf0001):
+    requests = number_requests(spark, read_table(spark, sf0001, "sync_requests"), 10**6)
+    versions = materialise(read_log(spark, sf0001).withColumn("next_id", F.lit(None).cast("long")))
+    quiet, busy = answer_rows(requests, versions, 10**6, 2 * 10**6)
+    files = set(versions.inputFiles())
+    assert files <= set(quiet.inputFiles()) and not files & set(busy.inputFiles())

@@ -279,6 +279,14 @@ def test_answers_to_busy_clients_are_put_together_one_request_at_a_time(spark, s
     assert spark.conf.get("spark.sql.execution.replaceHashWithSortAgg") == "false"
 
 
+def test_rows_and_repeated_ids_are_counted_in_one_pass(spark):
+    # made-up ids: one comes twice, two rows have none
+    log = spark.createDataFrame([(1,), (1,), (7,), (3,), (None,), (None,)], "id long")
+    counted = {(r["repeated"], r["id"]): (r["rows"], r["top"]) for r in wr._count_ids(log).collect()}
+    assert counted == {(True, 1): (2, 1), (True, None): (2, None), (False, None): (2, 7)}
+    assert wr._count_ids(log.limit(0)).count() == 0
+
+
 def test_versions_for_busy_clients_are_set_aside_once(spark, sf0001):
     requests = number_requests(spark, read_table(spark, sf0001, "sync_requests"), 10**6)
     versions = materialise(read_log(spark, sf0001).withColumn("next_id", F.lit(None).cast("long")))
